@@ -50,6 +50,21 @@ def rate_pct(numerator: Column | str, denominator: Column | str, digits: int = 1
     return F.when(d != 0, q.cast("double") / float(scale))
 
 
+def money_share_pct(part: Column | str, whole: Column | str, digits: int = 2) -> Column:
+    """100 * part / whole for money values of any sign, rounded half away from zero.
+
+    Both are turned into whole cents first, so the result is exact. Null when the
+    whole is 0.
+    """
+    n = (_col(part) * 100).cast("decimal(38,0)")
+    d = (_col(whole) * 100).cast("decimal(38,0)")
+    scale = 10 ** digits
+    q = _div(F.abs(n) * (200 * scale) + F.abs(d), F.abs(d) * 2)
+    negative = (n < 0) != (d < 0)
+    signed = F.when(negative, -q).otherwise(q)
+    return F.when(d != 0, signed.cast("double") / float(scale))
+
+
 def mean_cents(total: Column | str, count: Column | str) -> Column:
     """Exact mean of money values to cents, rounding half away from zero.
 

@@ -63,12 +63,19 @@ def encounter_facts(encounters_raw: DataFrame) -> DataFrame:
         null_if_missing("patient_id").alias("patient_id"),
         null_if_missing("provider_id").alias("provider_key"),
         null_if_missing("diagnosis_code").alias("diagnosis_code"),
-        date_key(require_iso_date("visit_date", "visit_date")).alias("date_key"),
-    )
+        require_iso_date("visit_date", "visit_date").alias("visit_date"),
+    ).withColumn("date_key", date_key("visit_date"))
 
 
-def fact_claims(clean: DataFrame, encounters_raw: DataFrame, payers: DataFrame) -> DataFrame:
-    """Claim-grain fact: clean claims joined to their encounters and payer keys.
+FACT_COLUMNS = (
+    "claim_id", "encounter_id", "patient_id", "provider_key", "payer_key",
+    "diagnosis_code", "cpt_code", "date_key", "billed_amount", "claim_status",
+    "is_denied", "denial_reason",
+)
+
+
+def fact_lines(clean: DataFrame, encounters_raw: DataFrame, payers: DataFrame) -> DataFrame:
+    """Fact rows with the claim's payer text, ingest_seq, submitted_date and visit_date.
 
     Claims without an encounter drop out; an encounter listed twice repeats its
     claims. The payer lookup always matches, since the payer keys come from the
@@ -76,21 +83,38 @@ def fact_claims(clean: DataFrame, encounters_raw: DataFrame, payers: DataFrame)
     broadcasts it once its real size is known.
     """
     joined = null_safe_inner_join(clean, encounter_facts(encounters_raw), "encounter_id")
-    return joined.join(payers, "payer", "inner").select(
-        "claim_id", "encounter_id", "patient_id", "provider_key", "payer_key",
-        "diagnosis_code", "cpt_code", "date_key", "billed_amount", "claim_status",
-        denied_flag().alias("is_denied"), "denial_reason",
-    )
+    return joined.join(payers, "payer", "inner").withColumn("is_denied", denied_flag())
 
 
-def build_star(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five star tables from the three raw extracts, as lazy DataFrames."""
+def fact_claims(clean: DataFrame, encounters_raw: DataFrame, payers: DataFrame) -> DataFrame:
+    """Claim-grain fact: clean claims joined to their encounters and payer keys."""
+    return fact_lines(clean, encounters_raw, payers).select(*FACT_COLUMNS)
+
+
+STAR_TABLES = ("fact_claims", "dim_provider", "dim_payer", "dim_diagnosis", "dim_date")
+
+
+def build_model(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five star tables plus clean_claims and fact_lines, as lazy DataFrames.
+
+    fact_lines is the fact before its final projection; reports that need the
+    payer text, submission date or visit date of a fact row start from it.
+    """
     clean = clean_claims(raw["claims_raw"])
     payers = dim_payer(clean)
+    lines = fact_lines(clean, raw["encounters_raw"], payers)
     return {
-        "fact_claims": fact_claims(clean, raw["encounters_raw"], payers),
+        "clean_claims": clean,
+        "fact_lines": lines,
+        "fact_claims": lines.select(*FACT_COLUMNS),
         "dim_provider": dim_provider(raw["providers_raw"]),
         "dim_payer": payers,
         "dim_diagnosis": dim_diagnosis(raw["encounters_raw"]),
         "dim_date": dim_date(raw["encounters_raw"]),
     }
+
+
+def build_star(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five star tables from the three raw extracts, as lazy DataFrames."""
+    model = build_model(raw)
+    return {name: model[name] for name in STAR_TABLES}

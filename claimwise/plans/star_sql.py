@@ -49,6 +49,16 @@ def rate_sql(d: str, n: str, digits: int = 1) -> str:
     return f"(CAST(({200 * s} * CAST({d} AS HUGEINT) + {n}) // (2 * {n}) AS DOUBLE) / {s})"
 
 
+def share_sql(part: str, whole: str, digits: int = 2) -> str:
+    """SQL for 100 * part / whole on money of any sign, half away from zero."""
+    s = 10 ** digits
+    n = f"CAST({part} * 100 AS HUGEINT)"
+    d = f"CAST({whole} * 100 AS HUGEINT)"
+    q = f"((abs({n}) * {200 * s} + abs({d})) // (2 * abs({d})))"
+    return (f"(CASE WHEN {d} = 0 THEN NULL ELSE "
+            f"CAST(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END AS DOUBLE) / {s} END)")
+
+
 def mean_cents_sql(total: str, n: str) -> str:
     """SQL for the exact mean of money values to cents, half away from zero."""
     cents = f"CAST({total} * 100 AS HUGEINT)"
@@ -87,15 +97,21 @@ enc AS (
     CAST(strptime(visit_date, '%Y-%m-%d') AS DATE) AS full_date
   FROM encounters_raw
 ),
-fact_claims AS (
+fact_lines AS (
   SELECT c.claim_id, c.encounter_id, e.patient_id, e.provider_key, p.payer_key,
     e.diagnosis_code, c.cpt_code, CAST(strftime(e.full_date, '%Y%m%d') AS INTEGER) AS date_key,
     c.billed_amount, c.claim_status,
-    CASE WHEN c.claim_status = 'Denied' THEN 1 ELSE 0 END AS is_denied, c.denial_reason
+    CASE WHEN c.claim_status = 'Denied' THEN 1 ELSE 0 END AS is_denied, c.denial_reason,
+    c.payer, c.ingest_seq, c.submitted_date, e.full_date AS visit_date
   FROM clean_claims c
   JOIN enc e ON c.encounter_id IS NOT DISTINCT FROM e.encounter_id
   JOIN dim_payer p ON p.payer = c.payer
 ),
+fact_claims AS (
+  SELECT claim_id, encounter_id, patient_id, provider_key, payer_key, diagnosis_code,
+    cpt_code, date_key, billed_amount, claim_status, is_denied, denial_reason
+  FROM fact_lines
+),
 dim_provider AS (
   SELECT {present_sql('provider_id')} AS provider_key,
     {present_sql('provider_name')} AS provider_name,
@@ -114,3 +130,11 @@ dim_date AS (
   FROM (SELECT DISTINCT CAST(strptime(visit_date, '%Y-%m-%d') AS DATE) AS d FROM encounters_raw)
 )
 """
+
+# Each star table on its own, as the refresh builds it.
+CLEAN_CLAIMS_TABLE_SQL = STAR_TABLES_SQL + "SELECT * FROM clean_claims"
+DIM_PAYER_TABLE_SQL = STAR_TABLES_SQL + "SELECT payer_key, payer FROM dim_payer"
+DIM_PROVIDER_TABLE_SQL = STAR_TABLES_SQL + "SELECT * FROM dim_provider"
+DIM_DIAGNOSIS_TABLE_SQL = STAR_TABLES_SQL + "SELECT * FROM dim_diagnosis"
+DIM_DATE_TABLE_SQL = STAR_TABLES_SQL + "SELECT * FROM dim_date ORDER BY date_key"
+FACT_CLAIMS_TABLE_SQL = STAR_TABLES_SQL + "SELECT * FROM fact_claims"
