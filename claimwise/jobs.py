@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwise.plans import kpis, reports, trends
+from claimwise.plans import kpis, quality, reports, trends
 from claimwise.plans.star import build_model
 from claimwise.sources.tables import read_raw_tables
 
@@ -162,3 +162,47 @@ def approx_payer_distinct_patients(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_billed_quantiles_by_cpt(spark: SparkSession, root: str) -> DataFrame:
     return trends.approx_billed_quantiles_by_cpt(model(spark, root)["clean_claims"])
+
+
+def orphan_claims(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_claims(model(spark, root))
+
+
+def unknown_provider_claims(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unknown_provider_claims(model(spark, root))
+
+
+def conflicting_duplicate_claims(spark: SparkSession, root: str) -> DataFrame:
+    return quality.conflicting_duplicate_claims(model(spark, root))
+
+
+def diagnosis_description_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.diagnosis_description_conflicts(model(spark, root))
+
+
+def payer_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return quality.payer_name_variants(model(spark, root))
+
+
+def invalid_amounts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.invalid_amounts(model(spark, root))
+
+
+def status_value_census(spark: SparkSession, root: str) -> DataFrame:
+    return quality.status_value_census(model(spark, root))
+
+
+def provider_directory_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.provider_directory_conflicts(model(spark, root))
+
+
+def denied_claims_detail(spark: SparkSession, root: str) -> DataFrame:
+    return quality.denied_claims_detail(model(spark, root))
+
+
+def claims_quality_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.claims_quality_counts(model(spark, root))
+
+
+def claims_star_view(spark: SparkSession, root: str) -> DataFrame:
+    return quality.claims_star_view(model(spark, root))
