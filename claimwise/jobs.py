@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwise.plans import kpis, quality, reports, trends
-from claimwise.plans.star import build_model
+from claimwise.plans import kpis, pipeline, quality, reports, trends
+from claimwise.plans.star import build_model, build_star
+from claimwise.session import run_dir
+from claimwise.sources import warehouse
 from claimwise.sources.tables import read_raw_tables
 
 
@@ -206,3 +208,52 @@ def claims_quality_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def claims_star_view(spark: SparkSession, root: str) -> DataFrame:
     return quality.claims_star_view(model(spark, root))
+
+
+def extract_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of each raw extract, read under its declared schema."""
+    return pipeline.extract_counts(read_raw_tables(spark, root))
+
+
+def refresh_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows read, duplicates removed and rows built per star table, in one job."""
+    raw = read_raw_tables(spark, root)
+    return pipeline.audit_table(raw, build_model(raw))
+
+
+def warehouse_full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole refresh into a new warehouse folder; return the stored fact."""
+    target = run_dir(spark, "warehouse")
+    pipeline.full_refresh(spark, read_raw_tables(spark, root), target, f"{target}/_export")
+    return warehouse.read_table(spark, target, "fact_claims")
+
+
+def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Store the star twice at one place and count the stored rows (no doubling)."""
+    target = run_dir(spark, "warehouse")
+    star = build_star(read_raw_tables(spark, root))
+    warehouse.store_tables(star, target)
+    warehouse.store_tables(star, target)
+    stored = warehouse.open_warehouse(spark, target)
+    return pipeline.table_counts(stored)
+
+
+def export_warehouse_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the five star tables as CSV and count the records read back."""
+    target = run_dir(spark, "export")
+    warehouse.export_csv(build_star(read_raw_tables(spark, root)), target)
+    return pipeline.table_counts(warehouse.read_exports(spark, target))
+
+
+def write_raw_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Write the three raw tables as CRLF CSV extracts and count the records read back."""
+    target = run_dir(spark, "extracts")
+    pipeline.write_extracts(read_raw_tables(spark, root), target)
+    return pipeline.table_counts(pipeline.read_extracts(spark, target))
+
+
+def warehouse_sql(spark: SparkSession, root: str) -> DataFrame:
+    """Store the warehouse, then answer the chart query from the stored tables by name."""
+    target = run_dir(spark, "warehouse")
+    pipeline.full_refresh(spark, read_raw_tables(spark, root), target)
+    return warehouse.query_warehouse(spark, target, kpis.CHART_SQL)
