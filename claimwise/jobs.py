@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwise.plans import kpis, pipeline, quality, reports, trends
+from claimwise.plans import kpis, pipeline, quality, reports, synth, trends
 from claimwise.plans.star import build_model, build_star
 from claimwise.session import run_dir
 from claimwise.sources import warehouse
@@ -39,7 +39,7 @@ def dim_diagnosis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root)["dim_date"]
+    return model(spark, root)["dim_date"].orderBy("date_key")
 
 
 def fact_claims(spark: SparkSession, root: str) -> DataFrame:
@@ -257,3 +257,44 @@ def warehouse_sql(spark: SparkSession, root: str) -> DataFrame:
     target = run_dir(spark, "warehouse")
     pipeline.full_refresh(spark, read_raw_tables(spark, root), target)
     return warehouse.query_warehouse(spark, target, kpis.CHART_SQL)
+
+
+def _counts(spark: SparkSession, root: str) -> dict[str, int]:
+    """Row counts of the raw extracts, which size the generated ones."""
+    raw = read_raw_tables(spark, root)
+    return {name: raw[name].count() for name in ("encounters_raw", "providers_raw")}
+
+
+def synth_providers(spark: SparkSession, root: str) -> DataFrame:
+    """As many generated providers as the provider directory has rows."""
+    return synth.synth_providers(spark, _counts(spark, root)["providers_raw"])
+
+
+def synth_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """As many generated encounters as the encounter extract has rows."""
+    n = _counts(spark, root)
+    return synth.synth_encounters(spark, n["encounters_raw"], n["providers_raw"])
+
+
+def synth_claims(spark: SparkSession, root: str) -> DataFrame:
+    """One generated claim per generated encounter."""
+    return synth.synth_claims(synth_encounters(spark, root))
+
+
+def inject_defects(spark: SparkSession, root: str) -> DataFrame:
+    """Generated claims with blank payers and status casings planted."""
+    return synth.inject_defects(synth_claims(spark, root))
+
+
+def inject_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The claims extract with five re-sent copies of distinct claims appended."""
+    return synth.inject_duplicates(read_raw_tables(spark, root)["claims_raw"], 5)
+
+
+def generate_source_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Generate extracts sized like the given ones, write them as CSV, count them back."""
+    n = _counts(spark, root)
+    target = run_dir(spark, "generated")
+    generated = synth.generate_extracts(spark, n["encounters_raw"], n["providers_raw"])
+    pipeline.write_extracts(generated, target)
+    return pipeline.table_counts(pipeline.read_extracts(spark, target))

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def keep_first(df: DataFrame, keys: Sequence[Column | str], order_by: str) -> DataFrame:
     """Keep, for each key, the row with the smallest `order_by` value.
 
-    `order_by` must be unique. Null keys form one group. The filter on row_number = 1
-    lets Spark insert a partial WindowGroupLimit before the shuffle, so every input
-    partition sends at most one row per key: a hot key cannot pile up in one task.
+    `order_by` must be unique and not null. Null keys form one group. The first
+    position of each key is found by a hash aggregate that combines on the map side
+    and shuffles only (key, position); the rows are then kept by a semi join on the
+    unique position. No task ever holds all rows of one key, so a key that fills a
+    third of the table costs no more than any other.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(order_by))
-    return (
-        df.withColumn("_first_rank", F.row_number().over(w))
-        .where(F.col("_first_rank") == 1)
-        .drop("_first_rank")
+    cols = [F.col(k) if isinstance(k, str) else k for k in keys]
+    firsts = (
+        df.groupBy(*[c.alias(f"_key{i}") for i, c in enumerate(cols)])
+        .agg(F.min(order_by).alias(order_by))
+        .select(order_by)
     )
+    return df.join(firsts, order_by, "left_semi")

@@ -7,38 +7,21 @@ from pyspark.sql import functions as F
 
 
 def null_safe_inner_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner join on `key` where null matches only null.
+    """Inner join on `key` where null matches only null; `key` appears once.
 
-    A plain null-safe join sends every null key to one task. Here the non-null keys
-    take a normal hash or sort-merge join, and the null keys are joined separately;
-    that side is usually tiny, so adaptive execution turns it into a broadcast.
-    The result has `key` once, as in a USING join.
+    Spark plans a null-safe equality as an ordinary hash or sort-merge join on
+    (coalesced key, is-null flag), so this is one equi-join. All null keys share one
+    partition; adaptive execution splits that partition if it is skewed.
     """
-    present = left.where(F.col(key).isNotNull()).join(
-        right.where(F.col(key).isNotNull()), key, "inner"
-    )
-    lnull = left.where(F.col(key).isNull()).drop(key)
-    rnull = right.where(F.col(key).isNull()).drop(key)
-    absent = (
-        lnull.withColumn("_null_key", F.lit(True))
-        .join(rnull.withColumn("_null_key", F.lit(True)), "_null_key", "inner")
-        .drop("_null_key")
-        .withColumn(key, F.lit(None).cast(left.schema[key].dataType))
-    )
-    return present.unionByName(absent.select(*present.columns))
+    r = right.withColumnRenamed(key, "_right_key")
+    joined = left.join(r, left[key].eqNullSafe(r["_right_key"]), "inner")
+    return joined.drop("_right_key")
 
 
 def null_safe_anti_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Rows of `left` with no row of `right` whose `key` is equal, null matching null."""
-    keys = right.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    present = left.where(F.col(key).isNotNull()).join(
-        keys, F.col(key) == F.col("_k"), "left_anti"
-    )
-    right_nulls = right.where(F.col(key).isNull()).select(F.lit(1).alias("_k")).distinct()
-    absent = (
-        left.where(F.col(key).isNull())
-        .withColumn("_k", F.lit(1))
-        .join(right_nulls, "_k", "left_anti")
-        .drop("_k")
-    )
-    return present.drop("_k").unionByName(absent)
+    """Rows of `left` with no row of `right` whose `key` is equal, null matching null.
+
+    The right side is reduced to its distinct keys (a partial aggregate) first.
+    """
+    keys = right.select(F.col(key).alias("_right_key")).distinct()
+    return left.join(keys, left[key].eqNullSafe(keys["_right_key"]), "left_anti")

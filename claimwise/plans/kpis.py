@@ -17,7 +17,7 @@ Star = dict[str, DataFrame]
 
 def monthly_denial_rate(star: Star) -> DataFrame:
     """Claims, denials and denial rate per calendar month of the visit, in time order."""
-    by_date = fact_measures(star["fact_claims"], ["date_key"])
+    by_date = fact_measures(star["claim_lines"], ["date_key"])
     months = regroup(by_date.join(star["dim_date"], "date_key"), ["year", "month", "month_name"])
     return months.select(
         "year", "month", "month_name",
@@ -29,8 +29,7 @@ def monthly_denial_rate(star: Star) -> DataFrame:
 
 def payer_exposure(star: Star) -> DataFrame:
     """Billed and denied dollars per payer, by dollars at risk."""
-    by_key = fact_measures(star["fact_claims"], ["payer_key"])
-    payers = regroup(by_key.join(star["dim_payer"], "payer_key"), ["payer"])
+    payers = regroup(fact_measures(star["claim_lines"], ["payer"]), ["payer"])
     return payers.select(
         "payer",
         F.col("n").alias("claims"),
@@ -45,7 +44,7 @@ def specialty_billing(star: Star) -> DataFrame:
 
     Unknown providers drop out; a provider listed k times counts its claims k times.
     """
-    by_key = fact_measures(star["fact_claims"], ["provider_key"])
+    by_key = fact_measures(star["claim_lines"], ["provider_key"])
     specs = regroup(by_key.join(star["dim_provider"], "provider_key"), ["specialty"])
     return specs.select(
         "specialty",
@@ -57,7 +56,7 @@ def specialty_billing(star: Star) -> DataFrame:
 
 def denial_reasons(star: Star) -> DataFrame:
     """Denied claims and dollars per denial reason, by dollars denied."""
-    denied = star["fact_claims"].where(F.col("is_denied") == 1)
+    denied = star["claim_lines"].where(F.col("is_denied") == 1)
     return regroup(fact_measures(denied, ["denial_reason"]), ["denial_reason"]).select(
         "denial_reason",
         F.col("n").alias("denied_claims"),
@@ -67,7 +66,7 @@ def denial_reasons(star: Star) -> DataFrame:
 
 def diagnosis_volume(star: Star) -> DataFrame:
     """Claims and billed dollars per diagnosis code and description, by claim count."""
-    by_code = fact_measures(star["fact_claims"], ["diagnosis_code"])
+    by_code = fact_measures(star["claim_lines"], ["diagnosis_code"])
     dx = regroup(by_code.join(star["dim_diagnosis"], "diagnosis_code"),
                  ["diagnosis_code", "diagnosis_desc"])
     return dx.select(
@@ -79,7 +78,7 @@ def diagnosis_volume(star: Star) -> DataFrame:
 
 def dashboard_series(star: Star) -> DataFrame:
     """Claim volume and denial rate per calendar month with years merged, for the chart."""
-    by_date = fact_measures(star["fact_claims"], ["date_key"])
+    by_date = fact_measures(star["claim_lines"], ["date_key"])
     months = regroup(by_date.join(star["dim_date"], "date_key"), ["month", "month_name"])
     return months.select(
         "month", "month_name",

@@ -52,7 +52,7 @@ WHERE NOT EXISTS (SELECT 1 FROM enc_ids e WHERE e.encounter_id IS NOT DISTINCT F
 
 def unknown_provider_claims(model: Model) -> DataFrame:
     """Fact claims per provider id that is missing or not in the provider directory."""
-    per_provider = fact_measures(model["fact_claims"], ["provider_key"])
+    per_provider = fact_measures(model["claim_lines"], ["provider_key"])
     directory = model["providers_raw"].select(F.col("provider_id").alias("_known")).distinct()
     unknown = per_provider.join(
         directory, per_provider["provider_key"] == directory["_known"], "left_anti"
@@ -128,7 +128,7 @@ def diagnosis_description_conflicts(model: Model) -> DataFrame:
     encounters = model["encounters_raw"].groupBy(
         F.col("diagnosis_code")
     ).agg(F.count(F.lit(1)).alias("encounters"))
-    facts = model["fact_claims"].groupBy("diagnosis_code").agg(
+    facts = model["claim_lines"].groupBy("diagnosis_code").agg(
         F.count(F.lit(1)).alias("fact_rows")
     )
     return (
@@ -261,7 +261,7 @@ def provider_directory_conflicts(model: Model) -> DataFrame:
         )
         .where(F.col("n_rows") >= 2)
     )
-    facts = model["fact_claims"].groupBy(F.col("provider_key").alias("provider_id")).agg(
+    facts = model["claim_lines"].groupBy(F.col("provider_key").alias("provider_id")).agg(
         F.count(F.lit(1)).alias("fact_rows")
     )
     return listed.join(facts, "provider_id", "left").select(
@@ -286,7 +286,7 @@ def denied_claims_detail(model: Model) -> DataFrame:
     The fact rows already carry the payer text and visit date they were keyed from,
     so no dimension needs to be joined back.
     """
-    return model["fact_lines"].where(F.col("is_denied") == 1).select(
+    return model["claim_lines"].where(F.col("is_denied") == 1).select(
         "claim_id", "payer", F.col("visit_date").alias("full_date"), "provider_key",
         "cpt_code", "billed_amount", "denial_reason",
     )

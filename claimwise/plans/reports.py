@@ -25,17 +25,17 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 def _by(model: Model, fact_keys: list[str], dims: list[str], keys: list[str],
         fact: DataFrame | None = None) -> DataFrame:
     """Measures per `keys`, after labelling the reduced fact with dimensions `dims`."""
-    reduced = fact_measures(model["fact_claims"] if fact is None else fact, fact_keys)
+    reduced = fact_measures(model["claim_lines"] if fact is None else fact, fact_keys)
     for dim in dims:
-        key = {"dim_date": "date_key", "dim_payer": "payer_key",
-               "dim_provider": "provider_key", "dim_diagnosis": "diagnosis_code"}[dim]
+        key = {"dim_date": "date_key", "dim_provider": "provider_key",
+               "dim_diagnosis": "diagnosis_code"}[dim]
         reduced = reduced.join(model[dim], key)
     return regroup(reduced, keys)
 
 
 def denial_rate_by_payer_month(model: Model) -> DataFrame:
     """Claims, denials, denial rate and dollars at risk per payer and visit month."""
-    m = _by(model, ["payer_key", "date_key"], ["dim_payer", "dim_date"], ["payer", "year", "month"])
+    m = _by(model, ["payer", "date_key"], ["dim_date"], ["payer", "year", "month"])
     return m.select(
         "payer", "year", "month",
         F.col("n").alias("claims"), F.col("denied").alias("denied_claims"),
@@ -55,8 +55,8 @@ GROUP BY p.payer, d.year, d.month
 
 def denial_reasons_by_payer(model: Model) -> DataFrame:
     """Denied claims and dollars per payer and denial reason."""
-    denied = model["fact_claims"].where(F.col("is_denied") == 1)
-    m = _by(model, ["payer_key", "denial_reason"], ["dim_payer"], ["payer", "denial_reason"], denied)
+    denied = model["claim_lines"].where(F.col("is_denied") == 1)
+    m = _by(model, ["payer", "denial_reason"], [], ["payer", "denial_reason"], denied)
     return m.select(
         "payer", "denial_reason",
         F.col("n").alias("denied_claims"), F.col("billed").alias("dollars_denied"),
@@ -99,7 +99,7 @@ SELECT payer, rank, denial_reason, denied_claims, dollars_denied FROM (
 
 def provider_denial_rates(model: Model) -> DataFrame:
     """Claims, denials, rate and billed dollars per treating provider id, directory or not."""
-    m = regroup(fact_measures(model["fact_claims"], ["provider_key"]), ["provider_key"])
+    m = regroup(fact_measures(model["claim_lines"], ["provider_key"]), ["provider_key"])
     return m.select(
         "provider_key", F.col("n").alias("claims"), F.col("denied").alias("denied_claims"),
         rate().alias("denial_rate_pct"), F.col("billed").alias("total_billed"),
@@ -133,7 +133,7 @@ GROUP BY pr.specialty, d.year, d.month
 
 def cpt_code_billing(model: Model) -> DataFrame:
     """Volume, billed dollars, mean charge and denials per procedure code."""
-    m = regroup(fact_measures(model["fact_claims"], ["cpt_code"]), ["cpt_code"])
+    m = regroup(fact_measures(model["claim_lines"], ["cpt_code"]), ["cpt_code"])
     return m.select(
         "cpt_code", F.col("n").alias("claims"), F.col("billed").alias("total_billed"),
         mean().alias("avg_billed"), F.col("denied").alias("denied_claims"),
@@ -185,7 +185,7 @@ GROUP BY d.day_of_week ORDER BY min(isodow(d.full_date))
 
 def diagnosis_by_specialty(model: Model) -> DataFrame:
     """Claims and billed dollars per specialty and diagnosis code."""
-    coded = model["fact_claims"].where(F.col("diagnosis_code").isNotNull())
+    coded = model["claim_lines"].where(F.col("diagnosis_code").isNotNull())
     m = _by(model, ["provider_key", "diagnosis_code"], ["dim_provider"],
             ["specialty", "diagnosis_code"], coded)
     return m.select("specialty", "diagnosis_code", F.col("n").alias("claims"),
@@ -203,7 +203,7 @@ GROUP BY pr.specialty, f.diagnosis_code
 
 def patient_utilization(model: Model) -> DataFrame:
     """Claims, distinct visits, billed dollars, denials and visit span per patient."""
-    return model["fact_claims"].groupBy("patient_id").agg(
+    return model["claim_lines"].groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("claims"),
         F.countDistinct("encounter_id").alias("encounters"),
         F.sum("billed_amount").cast("decimal(38,2)").alias("total_billed"),
@@ -224,8 +224,7 @@ FROM fact_claims GROUP BY patient_id
 
 def payer_mix_by_specialty(model: Model) -> DataFrame:
     """Claims per payer within each specialty and the payer's share of them."""
-    m = _by(model, ["provider_key", "payer_key"], ["dim_provider", "dim_payer"],
-            ["specialty", "payer"])
+    m = _by(model, ["provider_key", "payer"], ["dim_provider"], ["specialty", "payer"])
     spec = Window.partitionBy("specialty")
     return m.select(
         "specialty", "payer", F.col("n").alias("claims"),
@@ -249,7 +248,7 @@ FROM m
 def submission_lag_by_payer(model: Model, limit_days: int = 90) -> DataFrame:
     """Days from visit to submission per payer, and claims submitted over the limit."""
     lag = F.datediff(parse_iso_date("submitted_date"), F.col("visit_date"))
-    lines = model["fact_lines"].select("payer", lag.alias("lag"))
+    lines = model["claim_lines"].select("payer", lag.alias("lag"))
     agg = lines.groupBy("payer").agg(
         F.count(F.lit(1)).alias("claims"),
         F.count("lag").alias("dated_claims"),

@@ -35,7 +35,7 @@ def dim_diagnosis(encounters_raw: DataFrame) -> DataFrame:
 
 
 def dim_date(encounters_raw: DataFrame) -> DataFrame:
-    """One row per observed visit date, ascending; a bad visit_date fails the query.
+    """One row per observed visit date; a bad visit_date fails the query.
 
     Dates are reduced to their distinct texts before they are parsed and formatted.
     """
@@ -52,7 +52,6 @@ def dim_date(encounters_raw: DataFrame) -> DataFrame:
             month_name("full_date").alias("month_name"),
             day_name("full_date").alias("day_of_week"),
         )
-        .orderBy("date_key")
     )
 
 
@@ -74,16 +73,25 @@ FACT_COLUMNS = (
 )
 
 
-def fact_lines(clean: DataFrame, encounters_raw: DataFrame, payers: DataFrame) -> DataFrame:
-    """Fact rows with the claim's payer text, ingest_seq, submitted_date and visit_date.
+def claim_lines(clean: DataFrame, encounters_raw: DataFrame) -> DataFrame:
+    """Clean claims joined to their encounters, with the denial flag: the fact's rows.
 
     Claims without an encounter drop out; an encounter listed twice repeats its
-    claims. The payer lookup always matches, since the payer keys come from the
-    same clean claims; the dimension is one row per payer, so adaptive execution
-    broadcasts it once its real size is known.
+    claims. Rows carry the payer text (one-to-one with its surrogate key), ingest_seq,
+    submitted_date and visit_date, so reports group by payer without the key lookup.
     """
     joined = null_safe_inner_join(clean, encounter_facts(encounters_raw), "encounter_id")
-    return joined.join(payers, "payer", "inner").withColumn("is_denied", denied_flag())
+    return joined.withColumn("is_denied", denied_flag())
+
+
+def fact_lines(clean: DataFrame, encounters_raw: DataFrame, payers: DataFrame) -> DataFrame:
+    """Claim lines with their payer surrogate key.
+
+    The payer lookup always matches, since the payer keys come from the same clean
+    claims; the dimension is one row per payer, so adaptive execution broadcasts it
+    once its real size is known.
+    """
+    return claim_lines(clean, encounters_raw).join(payers, "payer", "inner")
 
 
 def fact_claims(clean: DataFrame, encounters_raw: DataFrame, payers: DataFrame) -> DataFrame:
@@ -95,16 +103,18 @@ STAR_TABLES = ("fact_claims", "dim_provider", "dim_payer", "dim_diagnosis", "dim
 
 
 def build_model(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five star tables plus clean_claims and fact_lines, as lazy DataFrames.
+    """The five star tables plus clean_claims, claim_lines and fact_lines, lazily.
 
-    fact_lines is the fact before its final projection; reports that need the
-    payer text, submission date or visit date of a fact row start from it.
+    claim_lines are the fact's rows keyed by payer text instead of payer_key; reports
+    start from them, so they need neither the payer dimension nor its join.
+    fact_lines is the fact before its final projection.
     """
     clean = clean_claims(raw["claims_raw"])
     payers = dim_payer(clean)
-    lines = fact_lines(clean, raw["encounters_raw"], payers)
+    lines = claim_lines(clean, raw["encounters_raw"]).join(payers, "payer", "inner")
     return {
         "clean_claims": clean,
+        "claim_lines": claim_lines(clean, raw["encounters_raw"]),
         "fact_lines": lines,
         "fact_claims": lines.select(*FACT_COLUMNS),
         "dim_provider": dim_provider(raw["providers_raw"]),

@@ -99,7 +99,7 @@ FROM r
 
 def cumulative_billed_by_month(model: Model) -> DataFrame:
     """Year-to-date billed and denied dollars per visit month."""
-    by_date = fact_measures(model["fact_claims"], ["date_key"])
+    by_date = fact_measures(model["claim_lines"], ["date_key"])
     monthly = regroup(by_date.join(model["dim_date"], "date_key"), ["year", "month"])
     ytd = Window.partitionBy("year").orderBy("month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -123,8 +123,8 @@ WINDOW w AS (PARTITION BY year ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING A
 
 def denial_rate_rollup(model: Model) -> DataFrame:
     """Claims, denials, billed dollars and rate per (year, payer), per year and overall."""
-    reduced = fact_measures(model["fact_claims"], ["date_key", "payer_key"])
-    labelled = reduced.join(model["dim_date"], "date_key").join(model["dim_payer"], "payer_key")
+    reduced = fact_measures(model["claim_lines"], ["date_key", "payer"])
+    labelled = reduced.join(model["dim_date"], "date_key")
     rolled = labelled.rollup("year", "payer").agg(
         F.sum("n").alias("n"), F.sum("denied").alias("denied"),
         F.sum("billed").cast("decimal(38,2)").alias("billed"),
@@ -161,8 +161,8 @@ def payer_monthly_claims_pivot(model: Model) -> DataFrame:
 
     The pivot values are fixed, so Spark needs no extra pass to find them.
     """
-    reduced = fact_measures(model["fact_claims"], ["date_key", "payer_key"])
-    labelled = reduced.join(model["dim_date"], "date_key").join(model["dim_payer"], "payer_key")
+    reduced = fact_measures(model["claim_lines"], ["date_key", "payer"])
+    labelled = reduced.join(model["dim_date"], "date_key")
     wide = labelled.groupBy("payer", "year").pivot("month", list(MONTHS)).agg(F.sum("n"))
     cols = [F.coalesce(F.col(str(m)), F.lit(0)).cast("bigint").alias(f"m{m:02d}") for m in MONTHS]
     total = sum((F.coalesce(F.col(str(m)), F.lit(0)) for m in MONTHS), F.lit(0))
@@ -183,8 +183,8 @@ GROUP BY p.payer, d.year
 
 def top_payers_by_billed_per_month(model: Model, k: int = 5) -> DataFrame:
     """The k payers with the most billed dollars in each visit month, ranked."""
-    reduced = fact_measures(model["fact_claims"], ["date_key", "payer_key"])
-    labelled = reduced.join(model["dim_date"], "date_key").join(model["dim_payer"], "payer_key")
+    reduced = fact_measures(model["claim_lines"], ["date_key", "payer"])
+    labelled = reduced.join(model["dim_date"], "date_key")
     monthly = regroup(labelled, ["year", "month", "payer"])
     ranked = top_k_per_group(monthly, ["year", "month"], [F.desc("billed"), F.asc("payer")], k)
     return ranked.select(
@@ -263,7 +263,7 @@ def provider_billing_outliers(model: Model, sigmas: float = 3.0) -> DataFrame:
     moments are sums of its pairs' moments, so the fact is read once and shuffled
     only in reduced form. Sums are exact decimals; means and deviations are doubles.
     """
-    rows = model["fact_claims"].where(
+    rows = model["claim_lines"].where(
         F.col("provider_key").isNotNull() & F.col("cpt_code").isNotNull())
     pairs = _moments(rows, ["provider_key", "cpt_code"])
     cpt = pairs.groupBy("cpt_code").agg(
@@ -307,7 +307,7 @@ WHERE c.cpt_stddev > 0 AND p.provider_mean > c.cpt_mean + 3 * c.cpt_stddev
 
 def approx_monthly_distinct_patients(model: Model, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct patients per visit month from mergeable HyperLogLog++ sketches."""
-    labelled = model["fact_claims"].select("date_key", "patient_id").join(
+    labelled = model["claim_lines"].select("date_key", "patient_id").join(
         model["dim_date"].select("date_key", "year", "month"), "date_key")
     return labelled.groupBy("year", "month").agg(
         F.approx_count_distinct("patient_id", rsd).cast("double").alias("approx_patients"))
@@ -315,8 +315,7 @@ def approx_monthly_distinct_patients(model: Model, rsd: float = DISTINCT_RSD) ->
 
 def approx_payer_distinct_patients(model: Model, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct patients per payer from mergeable HyperLogLog++ sketches."""
-    labelled = model["fact_claims"].select("payer_key", "patient_id").join(
-        model["dim_payer"], "payer_key")
+    labelled = model["claim_lines"].select("payer", "patient_id")
     return labelled.groupBy("payer").agg(
         F.approx_count_distinct("patient_id", rsd).cast("double").alias("approx_patients"))
 
