@@ -301,13 +301,8 @@ WHERE f.is_denied = 1
 """
 
 
-def claims_quality_counts(model: Model) -> DataFrame:
-    """How many claims each cleaning rule removed, filled or changed, one row per rule.
-
-    The per-row rule flags are summed in one pass over the kept claims, and each count
-    is its own one-row aggregate, so no step joins or collects whole tables.
-    """
-    kept = _kept_raw(model)
+def value_rule_counts(kept_raw: DataFrame) -> DataFrame:
+    """(rule, n_rows) for the five value rules over raw kept claim rows, in one pass."""
     status = normalize_status("claim_status")
 
     def flag(cond: F.Column) -> F.Column:
@@ -320,11 +315,21 @@ def claims_quality_counts(model: Model) -> DataFrame:
         "status_rewritten": ~is_missing("claim_status") & (F.col("claim_status") != status),
         "reason_filled": is_missing("denial_reason"),
     }
-    per_rule = kept.agg(*[flag(cond).alias(name) for name, cond in rules.items()]).select(
+    return kept_raw.agg(*[flag(cond).alias(name) for name, cond in rules.items()]).select(
         F.inline(F.array(*[
-            F.struct(F.lit(name).alias("rule"), F.col(name).alias("n_rows")) for name in rules
+            F.struct(F.lit(name).alias("rule"), F.coalesce(F.col(name), F.lit(0)).alias("n_rows"))
+            for name in rules
         ]))
     )
+
+
+def claims_quality_counts(model: Model) -> DataFrame:
+    """How many claims each cleaning rule removed, filled or changed, one row per rule.
+
+    The per-row rule flags are summed in one pass over the kept claims, and each count
+    is its own one-row aggregate, so no step joins or collects whole tables.
+    """
+    per_rule = value_rule_counts(_kept_raw(model))
     # Rows beyond the first of each claim id, counted per id with a map-side combine.
     duplicates = (
         model["claims_raw"].groupBy(null_if_missing("claim_id").alias("_id"))
