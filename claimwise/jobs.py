@@ -298,3 +298,17 @@ def generate_source_extracts(spark: SparkSession, root: str) -> DataFrame:
     generated = synth.generate_extracts(spark, n["encounters_raw"], n["providers_raw"])
     pipeline.write_extracts(generated, target)
     return pipeline.table_counts(pipeline.read_extracts(spark, target))
+
+
+def late_claim_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly denial figures that change after a reporting cut at 90% of the extract."""
+    m = model(spark, root)
+    return trends.late_claim_restatement(m, trends.default_cut(m["claims_raw"]))
+
+
+def claims_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Validate every raw claim, store passed and quarantined rows; return the quarantine."""
+    raw = read_raw_tables(spark, root)
+    target = run_dir(spark, "validation")
+    pipeline.quarantine_claims(spark, raw["claims_raw"], raw["encounters_raw"], target)
+    return spark.read.parquet(f"{target}/quarantine")

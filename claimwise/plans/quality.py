@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimwise.functions import (
     MONEY_TOTAL, fill_missing, is_amount, is_missing, normalize_status, null_if_missing,
+    parse_iso_date,
 )
 from claimwise.functions.text import WHITESPACE_CLASS, strip_unicode
 from claimwise.operators import null_safe_anti_join
@@ -392,3 +393,81 @@ JOIN dim_payer p ON p.payer_key = f.payer_key
 JOIN dim_provider pr ON pr.provider_key = f.provider_key
 JOIN dim_diagnosis dx ON dx.diagnosis_code = f.diagnosis_code
 """
+
+
+# Row checks of the claims extract, in the (alphabetical) order reasons are listed.
+VALIDATION_CHECKS = (
+    "bad_amount", "bad_submitted_date", "missing_claim_id", "missing_encounter_id",
+    "missing_status", "unknown_encounter",
+)
+
+
+def validate_claims(claims_raw: DataFrame, encounters_raw: DataFrame) -> DataFrame:
+    """Every claims_raw row with `reasons`, the sorted names of the checks it fails.
+
+    The encounter check is a left join to the distinct encounter ids (a partial
+    aggregate, then one shuffle), so each claim row is checked separately.
+    """
+    known = encounters_raw.select(F.col("encounter_id").alias("_known")).distinct()
+    flagged = claims_raw.join(known, claims_raw["encounter_id"] == known["_known"], "left")
+    checks = {
+        "bad_amount": ~is_missing("billed_amount") & ~_valid_amount("billed_amount"),
+        "bad_submitted_date": ~is_missing("submitted_date")
+        & parse_iso_date("submitted_date").isNull(),
+        "missing_claim_id": is_missing("claim_id"),
+        "missing_encounter_id": is_missing("encounter_id"),
+        "missing_status": is_missing("claim_status"),
+        "unknown_encounter": ~is_missing("encounter_id") & F.col("_known").isNull(),
+    }
+    reasons = F.array_compact(F.array(*[
+        F.when(checks[name], F.lit(name)) for name in VALIDATION_CHECKS
+    ]))
+    return flagged.withColumn("reasons", reasons).drop("_known")
+
+
+def quarantined_claims(validated: DataFrame) -> DataFrame:
+    """Rows failing at least one check: ingest_seq, raw claim_id and reasons."""
+    return validated.where(F.size("reasons") > 0).select("ingest_seq", "claim_id", "reasons")
+
+
+def passed_claims(validated: DataFrame) -> DataFrame:
+    """Rows failing no check, in the raw extract's columns."""
+    return validated.where(F.size("reasons") == 0).drop("reasons")
+
+
+def reason_counts(validated: DataFrame) -> DataFrame:
+    """Quarantined rows per reason (a row with two reasons counts under both)."""
+    return (
+        validated.select(F.explode("reasons").alias("reason"))
+        .groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+
+
+def _check_sql() -> str:
+    amount_bad = (
+        f"(NOT {missing_sql('billed_amount')} AND (NOT regexp_full_match(trim(billed_amount, ' '), "
+        "'[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
+        "OR TRY_CAST(trim(billed_amount, ' ') AS DECIMAL(18,2)) IS NULL))"
+    )
+    date_bad = (
+        f"(NOT {missing_sql('submitted_date')} AND (NOT regexp_full_match(submitted_date, "
+        "'[0-9]{4}-[0-9]{2}-[0-9]{2}') OR TRY_STRPTIME(submitted_date, '%Y-%m-%d') IS NULL))"
+    )
+    checks = {
+        "bad_amount": amount_bad,
+        "bad_submitted_date": date_bad,
+        "missing_claim_id": missing_sql("claim_id"),
+        "missing_encounter_id": missing_sql("encounter_id"),
+        "missing_status": missing_sql("claim_status"),
+        "unknown_encounter": f"(NOT {missing_sql('encounter_id')} AND NOT EXISTS "
+                             "(SELECT 1 FROM encounters_raw e WHERE e.encounter_id = c.encounter_id))",
+    }
+    items = ", ".join(f"CASE WHEN {checks[n]} THEN '{n}' END" for n in VALIDATION_CHECKS)
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"
+
+
+CLAIMS_VALIDATION_QUARANTINE_SQL = f"""
+SELECT ingest_seq, claim_id, reasons FROM (
+  SELECT c.ingest_seq, c.claim_id, {_check_sql()} AS reasons FROM claims_raw c
+) WHERE len(reasons) > 0
+"""

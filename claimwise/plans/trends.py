@@ -334,3 +334,59 @@ def approx_billed_quantiles_by_cpt(clean_claims: DataFrame,
         "cpt_code", "claims",
         F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"),
     )
+
+
+def late_claim_restatement(model: Model, cut: int) -> DataFrame:
+    """Months whose denial figures change once claims from ingest_seq `cut` on arrive.
+
+    Keep-first keeps the same row of a claim whether or not later rows have arrived,
+    so the report as of the cut is the report over the clean claims with
+    ingest_seq < cut. Both versions are therefore summed in one pass over the claims.
+    """
+    early = F.col("ingest_seq") < cut
+    by_date = model["claim_lines"].groupBy("date_key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("is_denied").alias("denied"),
+        F.sum(F.when(early, 1).otherwise(0)).alias("n_before"),
+        F.sum(F.when(early, F.col("is_denied")).otherwise(0)).alias("denied_before"),
+    )
+    months = by_date.join(model["dim_date"], "date_key").groupBy("year", "month").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("n", "denied", "n_before", "denied_before")]
+    )
+    before_rate = F.when(F.col("n_before") > 0, rate_pct("denied_before", "n_before", 1))
+    changed = (F.col("n") != F.col("n_before")) | (F.col("denied") != F.col("denied_before"))
+    return months.where(changed).select(
+        "year", "month",
+        F.col("n_before").alias("before_claims"),
+        F.col("n").alias("after_claims"),
+        before_rate.alias("before_rate_pct"),
+        rate_pct("denied", "n", 1).alias("after_rate_pct"),
+    )
+
+
+def default_cut(claims_raw: DataFrame) -> int:
+    """A reporting cut nine tenths of the way through the extract's ingest_seq range."""
+    lo, hi = claims_raw.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
+    return int(lo + (hi - lo) * 9 // 10)
+
+
+def _monthly_sql(claims: str) -> str:
+    return (STAR_TABLES_SQL.replace("FROM claims_raw", f"FROM {claims}") + f"""
+SELECT d.year, d.month, COUNT(*) AS n, SUM(f.is_denied) AS denied,
+  {rate_sql('SUM(f.is_denied)', 'COUNT(*)')} AS rate
+FROM fact_claims f JOIN dim_date d ON d.date_key = f.date_key GROUP BY d.year, d.month""")
+
+
+_CUT_SQL = ("(SELECT min(ingest_seq) + (max(ingest_seq) - min(ingest_seq)) * 9 // 10 "
+            "FROM claims_raw)")
+
+LATE_CLAIM_RESTATEMENT_SQL = f"""
+WITH b AS ({_monthly_sql(f"(SELECT * FROM claims_raw WHERE ingest_seq < {_CUT_SQL}) claims_raw")}),
+a AS ({_monthly_sql("claims_raw")})
+SELECT COALESCE(a.year, b.year) AS year, COALESCE(a.month, b.month) AS month,
+  CAST(COALESCE(b.n, 0) AS BIGINT) AS before_claims, CAST(COALESCE(a.n, 0) AS BIGINT) AS after_claims,
+  b.rate AS before_rate_pct, a.rate AS after_rate_pct
+FROM a FULL OUTER JOIN b ON a.year = b.year AND a.month = b.month
+WHERE a.n IS DISTINCT FROM b.n OR a.denied IS DISTINCT FROM b.denied
+   OR a.rate IS DISTINCT FROM b.rate
+"""

@@ -66,6 +66,9 @@ CASES = {
     "claims_quality_counts": (jobs.claims_quality_counts, quality.CLAIMS_QUALITY_COUNTS_SQL),
     "claims_star_view": (jobs.claims_star_view, quality.CLAIMS_STAR_VIEW_SQL),
     "extract_sources": (jobs.extract_sources, pipeline.EXTRACT_SOURCES_SQL),
+    "late_claim_restatement": (jobs.late_claim_restatement, trends.LATE_CLAIM_RESTATEMENT_SQL),
+    "claims_validation_quarantine": (jobs.claims_validation_quarantine,
+                                     quality.CLAIMS_VALIDATION_QUARANTINE_SQL),
     "refresh_audit": (jobs.refresh_audit, pipeline.REFRESH_AUDIT_SQL),
 }
 
