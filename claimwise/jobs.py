@@ -312,3 +312,13 @@ def claims_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
     target = run_dir(spark, "validation")
     pipeline.quarantine_claims(spark, raw["claims_raw"], raw["encounters_raw"], target)
     return spark.read.parquet(f"{target}/quarantine")
+
+
+def payer_name_matching(spark: SparkSession, root: str) -> DataFrame:
+    """Each payer spelling with its canonical plan name."""
+    return quality.payer_name_matching(model(spark, root))
+
+
+def billed_amount_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Fact claims with a billed amount unusual for their procedure and payer."""
+    return trends.billed_amount_anomalies(model(spark, root))

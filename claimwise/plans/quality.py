@@ -9,7 +9,7 @@ claims are shuffled at most once, on the key of the audit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwise.functions import (
@@ -471,3 +471,23 @@ SELECT ingest_seq, claim_id, reasons FROM (
   SELECT c.ingest_seq, c.claim_id, {_check_sql()} AS reasons FROM claims_raw c
 ) WHERE len(reasons) > 0
 """
+
+
+def payer_name_matching(model: Model) -> DataFrame:
+    """Map every payer spelling to one canonical plan name.
+
+    Spellings that agree after lower-casing, trimming and collapsing white space are
+    one plan; its canonical name is the spelling with the most clean claims (ties: the
+    one seen first). The work runs on the payer dimension and per-payer claim counts,
+    one row per spelling, never on claim rows. Abbreviations are not expanded.
+    """
+    claims = model["clean_claims"].groupBy("payer").agg(F.count(F.lit(1)).alias("claims"))
+    payers = model["dim_payer"].join(claims, "payer").withColumn(
+        "normalized_payer", normalized_name("payer")
+    )
+    best = Window.partitionBy("normalized_payer").orderBy(F.desc("claims"), "payer_key")
+    return payers.select(
+        "payer", "payer_key", "normalized_payer",
+        F.first("payer").over(best).alias("canonical_payer"),
+        "claims",
+    )

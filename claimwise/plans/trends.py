@@ -390,3 +390,44 @@ FROM a FULL OUTER JOIN b ON a.year = b.year AND a.month = b.month
 WHERE a.n IS DISTINCT FROM b.n OR a.denied IS DISTINCT FROM b.denied
    OR a.rate IS DISTINCT FROM b.rate
 """
+
+
+# Robust z-score above which a billed amount is flagged (Iglewicz and Hoaglin).
+ANOMALY_Z = 3.5
+MIN_GROUP_CLAIMS = 20
+
+
+def billed_amount_anomalies(model: Model, z: float = ANOMALY_Z,
+                            min_claims: int = MIN_GROUP_CLAIMS) -> DataFrame:
+    """Fact claims whose billed amount is far from the usual amount for the same
+    procedure and payer, by a robust z-score: 0.6745 * (amount - median) / MAD.
+
+    Median and median absolute deviation of each (cpt_code, payer) group are merged
+    quantile sketches (percentile_approx), so a group holding a third of all claims is
+    summarized without sorting it in one task. Groups with fewer than `min_claims`
+    positive amounts, or with no spread, are not judged. The group table has one row
+    per group and is joined back to the claim lines.
+    """
+    lines = model["claim_lines"].where(F.col("cpt_code").isNotNull())
+    amount = F.col("billed_amount").cast("double")
+    positive = lines.where(F.col("billed_amount") > 0)
+    medians = positive.groupBy("cpt_code", "payer").agg(
+        F.count(F.lit(1)).alias("group_claims"),
+        F.percentile_approx(amount, 0.5, QUANTILE_ACCURACY).alias("group_median"),
+    ).where(F.col("group_claims") >= min_claims)
+    spread = (
+        positive.join(medians, ["cpt_code", "payer"])
+        .groupBy("cpt_code", "payer")
+        .agg(F.percentile_approx(F.abs(amount - F.col("group_median")), 0.5, QUANTILE_ACCURACY)
+             .alias("group_mad"))
+        .where(F.col("group_mad") > 0)
+    )
+    stats = medians.join(spread, ["cpt_code", "payer"])
+    robust_z = F.lit(0.6745) * (amount - F.col("group_median")) / F.col("group_mad")
+    return (
+        lines.join(stats, ["cpt_code", "payer"])
+        .withColumn("robust_z", robust_z)
+        .where(F.abs("robust_z") > z)
+        .select("claim_id", "payer", "provider_key", "cpt_code", "billed_amount",
+                "group_claims", "group_median", "group_mad", "robust_z")
+    )
