@@ -2,7 +2,7 @@
 
 STAR_TABLES_SQL is a WITH clause defining clean_claims, dim_payer, dim_provider,
 dim_diagnosis, dim_date and fact_claims from views claims_raw, encounters_raw and
-providers_raw. A report's reference SQL appends its final SELECT to it.
+providers_raw. A report's oracle SQL appends its final SELECT to it.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Every report and audit against its reference SQL on DuckDB, over the smallest test
+"""Every report and audit against its oracle SQL on DuckDB, over the smallest test
 tables and over a small extract built here with the awkward rows a real feed carries."""
 
 from __future__ import annotations
