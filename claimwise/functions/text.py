@@ -72,3 +72,33 @@ def normalize_status(c: Column | str) -> Column:
         title_case(stripped)
     )
     return F.when(~is_missing(c), titled)
+
+
+# Denial reason categories for root-cause reporting, each with the phrases (regular
+# expressions over the lower-cased reason) that put a reason in it. A reason takes the
+# first category whose phrases it contains; a missing reason is "unspecified" and any
+# other text is "other".
+REASON_CATEGORIES = (
+    ("authorization", r"authori[sz]ation|autorisation|prior approval|pre-?cert|referral"),
+    ("eligibility", r"not eligible|eligibility|coverage terminated"),
+    ("coordination_of_benefits", r"coordination of benefits|other payer primary"),
+    ("coverage", r"not covered|non-covered|excluded|out-of-network|out of network"),
+    ("timely_filing", r"timely filing|filing limit"),
+    ("duplicate", r"already adjudicated|duplicate"),
+    ("medical_necessity", r"medical necessity|medically necessary|not necessary"),
+    ("coding", r"inconsistent with diagnosis|modifier|bundled|coding|procedure code"),
+    ("documentation", r"documentation|medical records"),
+)
+
+
+def reason_category(c: Column | str) -> Column:
+    """Category of a denial reason text by the phrases of REASON_CATEGORIES.
+
+    The whole text is matched, however long it is.
+    """
+    c = _col(c)
+    text = F.lower(c)
+    out = F.when(is_missing(c), F.lit("unspecified"))
+    for name, pattern in REASON_CATEGORIES:
+        out = out.when(text.rlike(pattern), F.lit(name))
+    return out.otherwise(F.lit("other"))

@@ -322,3 +322,8 @@ def payer_name_matching(spark: SparkSession, root: str) -> DataFrame:
 def billed_amount_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Fact claims with a billed amount unusual for their procedure and payer."""
     return trends.billed_amount_anomalies(model(spark, root))
+
+
+def denial_reason_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Denied claims and dollars per denial reason category."""
+    return reports.denial_reason_categories(model(spark, root))

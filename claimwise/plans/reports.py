@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwise.functions import mean_cents, money_share_pct, parse_iso_date, rate_pct
+from claimwise.functions import (
+    mean_cents, money_share_pct, parse_iso_date, rate_pct, reason_category,
+)
 from claimwise.operators import top_k_per_group
 from claimwise.plans.measures import fact_measures, mean, rate, regroup
 from claimwise.plans.star_sql import STAR_TABLES_SQL, mean_cents_sql, rate_sql, share_sql
@@ -303,3 +305,29 @@ SELECT payer, dollars_at_risk,
   CAST(row_number() OVER (ORDER BY dollars_at_risk DESC, payer) AS INTEGER) AS rank
 FROM e
 """
+
+
+def denial_reason_categories(model: Model) -> DataFrame:
+    """Denied clean claims and dollars per denial reason category, by dollars denied.
+
+    The claims are first reduced to one row per distinct reason text (combined on the
+    map side), so each text is categorized once however many claims carry it; the
+    categories then add those rows up. reason_texts counts the distinct texts that
+    fell into a category, which shows how scattered its wording is.
+    """
+    denied = model["clean_claims"].where(F.col("claim_status") == "Denied")
+    texts = denied.groupBy("denial_reason").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("billed_amount").alias("billed")
+    )
+    cats = texts.groupBy(reason_category("denial_reason").alias("category")).agg(
+        F.sum("n").alias("denied_claims"),
+        F.sum("billed").cast("decimal(38,2)").alias("denied_dollars"),
+        F.count(F.lit(1)).alias("reason_texts"),
+    )
+    everything = Window.partitionBy()
+    return cats.select(
+        "category", "denied_claims", "denied_dollars",
+        money_share_pct(F.col("denied_dollars"), F.sum("denied_dollars").over(everything))
+        .alias("share_pct"),
+        "reason_texts",
+    ).orderBy(F.desc("denied_dollars"), "category")

@@ -1,4 +1,5 @@
-"""Payer name matching and billed-amount anomalies against brute-force answers."""
+"""Payer name matching, billed-amount anomalies and denial reason categories against
+brute-force answers."""
 
 from __future__ import annotations
 
@@ -6,7 +7,8 @@ import re
 import statistics
 
 from claimwise import jobs
-from claimwise.plans import quality, trends
+from claimwise.functions import REASON_CATEGORIES
+from claimwise.plans import quality, reports, trends
 from claimwise.plans.star import build_model
 from claimwise.schemas import CLAIMS_RAW, ENCOUNTERS_RAW, PROVIDERS_RAW
 
@@ -67,3 +69,54 @@ def test_payer_matching_groups_case_and_space_variants(spark):
            for r in quality.payer_name_matching(build_model(raw)).collect()}
     assert got == {"Acme Plus": "Acme Plus", "acme  plus": "Acme Plus",
                    " ACME PLUS ": "Acme Plus", "Other": "Other"}
+
+
+def brute_force_category(reason):
+    if reason in (None, "", "NA", "NULL", "N/A"):
+        return "unspecified"
+    for name, pattern in REASON_CATEGORIES:
+        if re.search(pattern, reason.lower()):
+            return name
+    return "other"
+
+
+def test_reason_categories_agree_with_brute_force(spark):
+    # Made-up denied claims: a re-sent claim, reasons in other casings and languages, a
+    # long remark whose keyword comes late, missing reasons and a paid claim.
+    long_remark = "Payer remark: line reviewed. " * 40 + "Prior authorization absent."
+    rows = [
+        ("CLM-1", "Missing documentation", "100.00", "Denied"),
+        ("CLM-1", "Invalid modifier", "999.00", "Denied"),
+        ("CLM-2", "PRIOR APPROVAL NOT OBTAINED", "50.50", "denied"),
+        ("CLM-3", "Autorisation préalable manquante", "20.00", " DENIED "),
+        ("CLM-4", long_remark, "10.00", "Denied"),
+        ("CLM-5", None, "5.00", "Denied"),
+        ("CLM-6", "NA", "abc", "Denied"),
+        ("CLM-7", "Something unheard of", "7.25", "Denied"),
+        ("CLM-8", "Timely filing limit exceeded", "1.00", "Paid"),
+        ("CLM-9", "Out-of-network provider", "-3.00", "Denied"),
+    ]
+    claims = [(i + 1, c, f"ENC-{i}", "Plan A", "99213", a, st, r, None)
+              for i, (c, r, a, st) in enumerate(rows)]
+    raw = {
+        "claims_raw": spark.createDataFrame(claims, CLAIMS_RAW),
+        "encounters_raw": spark.createDataFrame([], ENCOUNTERS_RAW),
+        "providers_raw": spark.createDataFrame([], PROVIDERS_RAW),
+    }
+    got = {r["category"]: (r["denied_claims"], float(r["denied_dollars"]), r["reason_texts"])
+           for r in reports.denial_reason_categories(build_model(raw)).collect()}
+
+    expected = {}
+    seen = set()
+    for c, r, a, st in rows:
+        if c in seen:
+            continue
+        seen.add(c)
+        if st.strip().lower() != "denied":
+            continue
+        amount = float(a) if re.fullmatch(r"-?[0-9.]+", a) else 0.0
+        n, total, texts = expected.get(brute_force_category(r), (0, 0.0, set()))
+        text = "" if brute_force_category(r) == "unspecified" else r
+        expected[brute_force_category(r)] = (n + 1, total + amount, texts | {text})
+    assert got == {k: (n, total, len(texts)) for k, (n, total, texts) in expected.items()}
+    assert got["authorization"][0] == 3 and "coding" not in got
