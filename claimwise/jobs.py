@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwise.plans import kpis, pipeline, quality, reports, synth, trends
+from claimwise.plans import kpis, networks, pipeline, quality, reports, synth, trends
 from claimwise.plans.star import build_model, build_star
 from claimwise.session import run_dir
 from claimwise.sources import warehouse
@@ -327,3 +327,8 @@ def billed_amount_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def denial_reason_categories(spark: SparkSession, root: str) -> DataFrame:
     """Denied claims and dollars per denial reason category."""
     return reports.denial_reason_categories(model(spark, root))
+
+
+def patient_provider_networks(spark: SparkSession, root: str) -> DataFrame:
+    """Each provider's care network (connected through shared patients) and its size."""
+    return networks.patient_provider_networks(read_raw_tables(spark, root)["encounters_raw"])

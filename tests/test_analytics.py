@@ -120,3 +120,65 @@ def test_reason_categories_agree_with_brute_force(spark):
         expected[brute_force_category(r)] = (n + 1, total + amount, texts | {text})
     assert got == {k: (n, total, len(texts)) for k, (n, total, texts) in expected.items()}
     assert got["authorization"][0] == 3 and "coding" not in got
+
+
+def test_provider_networks_on_odd_rows(spark):
+    from claimwise.plans.networks import patient_provider_networks
+
+    cols = ENCOUNTERS_RAW.fieldNames()
+
+    def visit(i, patient, provider):
+        row = dict.fromkeys(cols)
+        row.update(encounter_id=f"E{i}", visit_date="2025-01-01", patient_id=patient,
+                   provider_id=provider)
+        return tuple(row[c] for c in cols)
+
+    pairs = [
+        ("P1", "Z-9"), ("P1", "Ä-1"), ("P2", "Ä-1"), ("P2", "Ä-1"),  # repeated visit
+        ("P3", "B-2"), ("P3", "b-2"), ("P3", " B-2"),  # ids are compared exactly
+        ("B-2", "C-3"),  # a patient id equal to a provider id is another node
+        ("P4", "D-4"), (None, "D-4"), ("", "E-5"), ("NA", "E-5"), ("P9", None), ("P9", "N/A"),
+    ]
+    df = spark.createDataFrame([visit(i, p, d) for i, (p, d) in enumerate(pairs)], ENCOUNTERS_RAW)
+    got = sorted(tuple(r) for r in patient_provider_networks(df).collect())
+    assert got == [
+        (" B-2", " B-2", 3, 1), ("B-2", " B-2", 3, 1), ("C-3", "C-3", 1, 1), ("D-4", "D-4", 1, 1),
+        ("Z-9", "Z-9", 2, 2), ("b-2", " B-2", 3, 1), ("Ä-1", "Z-9", 2, 2),
+    ]
+
+
+def test_provider_networks_agree_with_union_find(spark, sf_small):
+    from claimwise.functions.text import MISSING_TOKENS
+    from claimwise.sources.tables import read_raw_tables
+
+    rows = read_raw_tables(spark, sf_small)["encounters_raw"].select("patient_id", "provider_id").collect()
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for patient, provider in rows:
+        if patient in (None, "", *MISSING_TOKENS) or provider in (None, "", *MISSING_TOKENS):
+            continue
+        a, b = ("provider", provider), ("patient", patient)
+        for n in (a, b):
+            parent.setdefault(n, n)
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[ra] = rb
+    members = {}
+    for n in parent:
+        members.setdefault(find(n), []).append(n)
+    expected = set()
+    for group in members.values():
+        providers = sorted((n[1] for n in group if n[0] == "provider"), key=str.encode)
+        patients = sum(1 for n in group if n[0] == "patient")
+        expected |= {(p, providers[0], len(providers), patients) for p in providers}
+    got = {tuple(r) for r in jobs.patient_provider_networks(spark, sf_small).collect()}
+    assert got == expected
+    sizes = {}
+    for _, network, providers, patients in got:
+        assert sizes.setdefault(network, (providers, patients)) == (providers, patients)

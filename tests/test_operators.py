@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from claimwise.operators import (
-    first_seen_keys, keep_first, null_safe_anti_join, null_safe_inner_join, number_by,
-    top_k_per_group,
+    connected_components, first_seen_keys, keep_first, null_safe_anti_join, null_safe_inner_join,
+    number_by, top_k_per_group,
 )
 from claimwise.operators import keys as keys_module
 
@@ -56,3 +56,40 @@ def test_top_k_per_group(spark):
     got = sorted(tuple(r) for r in top_k_per_group(df, ["g"], [F.desc("v"), F.asc("r")], 2)
                  .select("g", "rank", "r").collect())
     assert got == [("p", 1, "y"), ("p", 2, "x"), ("q", 1, "x")]
+
+
+def _union_find_labels(edges):
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        parent.setdefault(a, a)
+        parent.setdefault(b, b)
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    return {n: find(n) for n in parent}
+
+
+def test_connected_components_agree_with_union_find(spark):
+    import random
+
+    rng = random.Random(7)
+    edges = [(f"n{rng.randrange(300):03d}", f"n{rng.randrange(300):03d}") for _ in range(220)]
+    edges += [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(0, 120)]  # a long chain
+    edges += [("hub", f"h{i:03d}") for i in range(200)] + [("h000", "hub")] * 5  # a hub, repeated
+    edges += [("loop", "loop")]  # a self loop is a component of its own
+    df = spark.createDataFrame(edges, "src string, dst string").repartition(4)
+    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
+    assert got == _union_find_labels(edges)
+
+
+def test_connected_components_skip_null_ends(spark):
+    df = spark.createDataFrame([("b", "a"), (None, "a"), ("c", None), ("d", "c")], "src string, dst string")
+    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
+    assert got == {"a": "a", "b": "a", "c": "c", "d": "c"}
