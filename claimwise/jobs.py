@@ -332,3 +332,8 @@ def denial_reason_categories(spark: SparkSession, root: str) -> DataFrame:
 def patient_provider_networks(spark: SparkSession, root: str) -> DataFrame:
     """Each provider's care network (connected through shared patients) and its size."""
     return networks.patient_provider_networks(read_raw_tables(spark, root)["encounters_raw"])
+
+
+def monthly_claims_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Claims and denials per payer forecast for the next three visit months."""
+    return trends.monthly_claims_forecast(model(spark, root))

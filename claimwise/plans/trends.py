@@ -431,3 +431,69 @@ def billed_amount_anomalies(model: Model, z: float = ANOMALY_Z,
         .select("claim_id", "payer", "provider_key", "cpt_code", "billed_amount",
                 "group_claims", "group_median", "group_mad", "robust_z")
     )
+
+
+def linear_forecast(monthly: DataFrame, keys: list[str], measures: list[str],
+                    horizon: int = 3) -> DataFrame:
+    """Least-squares straight-line forecast of monthly `measures` per `keys`.
+
+    `monthly` holds one row per key and (year, month) with non-negative counts. Every
+    series runs over the whole observed month range of the table, so a month in which
+    a key has no row counts as 0. The x sums over the range have closed forms, so the
+    fit needs only sum(y) and sum(x*y) per key: a map-side-combined aggregate, with no
+    grid of keys by months. Returns, for each key and each of the `horizon` months
+    after the last observed one, year, month, months_ahead and forecast_<measure>,
+    the fitted value clipped at 0. The month range is read first, so the monthly table,
+    which has only keys x months rows, is kept in memory for the fit.
+    """
+    monthly = monthly.persist()
+    first, last = monthly.agg(F.min(_month_index()), F.max(_month_index())).first()
+    if first is None:
+        return monthly.sparkSession.createDataFrame([], monthly.select(*keys).schema).select(
+            *keys, F.lit(0).alias("year"), F.lit(0).alias("month"),
+            F.lit(0).alias("months_ahead"), *[F.lit(0.0).alias(f"forecast_{m}") for m in measures],
+        )
+    n = last - first + 1
+    sx = n * (n - 1) / 2
+    sxx = (n - 1) * n * (2 * n - 1) / 6
+    spread = n * sxx - sx * sx
+    x = _month_index() - first
+    sums = monthly.groupBy(*keys).agg(
+        *[F.sum(F.col(m).cast("double")).alias(f"_sy_{m}") for m in measures],
+        *[F.sum(x * F.col(m).cast("double")).alias(f"_sxy_{m}") for m in measures],
+    )
+    ahead = sums.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    target = F.lit(first + n - 1) + F.col("months_ahead")
+    fitted = []
+    for m in measures:
+        sy, sxy = F.col(f"_sy_{m}"), F.col(f"_sxy_{m}")
+        slope = (F.lit(n) * sxy - F.lit(sx) * sy) / F.lit(spread) if spread else F.lit(0.0)
+        intercept = (sy - slope * F.lit(sx)) / F.lit(n)
+        value = intercept + slope * (target - F.lit(first))
+        fitted.append(F.round(F.greatest(value, F.lit(0.0)), 2).alias(f"forecast_{m}"))
+    return ahead.select(
+        *keys,
+        F.floor(target / 12).cast("int").alias("year"),
+        (target % 12 + 1).cast("int").alias("month"),
+        F.col("months_ahead").cast("int").alias("months_ahead"),
+        *fitted,
+    )
+
+
+def monthly_claims_forecast(model: Model, horizon: int = 3) -> DataFrame:
+    """Claims, denied claims and denial rate per payer for the next `horizon` visit months.
+
+    A straight line is fitted to each payer's monthly claim and denial counts over the
+    whole observed month range; the rate is the ratio of the two forecasts.
+    """
+    monthly = regroup(
+        fact_measures(model["claim_lines"], ["payer", "date_key"]).join(model["dim_date"], "date_key"),
+        ["payer", "year", "month"],
+    ).select("payer", "year", "month", F.col("n").alias("claims"), F.col("denied").alias("denied_claims"))
+    f = linear_forecast(monthly, ["payer"], ["claims", "denied_claims"], horizon)
+    return f.select(
+        "payer", "year", "month", "months_ahead", "forecast_claims", "forecast_denied_claims",
+        F.when(F.col("forecast_claims") > 0,
+               F.round(F.col("forecast_denied_claims") / F.col("forecast_claims") * 100, 1))
+        .alias("forecast_denial_rate_pct"),
+    )

@@ -6,6 +6,8 @@ from __future__ import annotations
 import re
 import statistics
 
+import pytest
+
 from claimwise import jobs
 from claimwise.functions import REASON_CATEGORIES
 from claimwise.plans import quality, reports, trends
@@ -182,3 +184,26 @@ def test_provider_networks_agree_with_union_find(spark, sf_small):
     sizes = {}
     for _, network, providers, patients in got:
         assert sizes.setdefault(network, (providers, patients)) == (providers, patients)
+
+
+def test_linear_forecast_agrees_with_least_squares(spark):
+    import numpy as np
+
+    months = [(2024, 11), (2024, 12), (2025, 1), (2025, 2), (2025, 3), (2025, 4)]
+    series = {"A": [10, 12, 14, 16, 18, 20], "B": [0, 0, 0, 5, 0, 0], "C": [9, 6, 3, 1, 0, 0]}
+    rows = [(k, y, m, v, v // 2) for k, vs in series.items() for (y, m), v in zip(months, vs) if v]
+    rows.append(("A", 2025, 4, 0, 0))  # a second row of one month adds up with the first
+    df = spark.createDataFrame(rows, "payer string, year int, month int, claims long, denied long")
+    got = {(r["payer"], r["year"], r["month"], r["months_ahead"]): (r["forecast_claims"], r["forecast_denied"])
+           for r in trends.linear_forecast(df, ["payer"], ["claims", "denied"]).collect()}
+    expected = {}
+    x = np.arange(len(months))
+    for k, vs in series.items():
+        fits = [np.polyfit(x, np.array(ys, dtype=float), 1) for ys in (vs, [v // 2 for v in vs])]
+        for h, (y, m) in enumerate([(2025, 5), (2025, 6), (2025, 7)], start=1):
+            expected[(k, y, m, h)] = tuple(
+                round(max(0.0, float(np.polyval(f, len(months) - 1 + h))), 2) for f in fits
+            )
+    assert got.keys() == expected.keys()
+    for key, values in expected.items():
+        assert got[key] == pytest.approx(values, abs=0.01), key
