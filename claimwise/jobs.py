@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwise.plans import kpis, networks, pipeline, quality, reports, synth, trends
+from claimwise.plans import kpis, networks, pipeline, quality, reports, risk, synth, trends
 from claimwise.plans.star import build_model, build_star
 from claimwise.session import run_dir
 from claimwise.sources import warehouse
@@ -337,3 +337,11 @@ def patient_provider_networks(spark: SparkSession, root: str) -> DataFrame:
 def monthly_claims_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Claims and denials per payer forecast for the next three visit months."""
     return trends.monthly_claims_forecast(model(spark, root))
+
+
+def denial_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train a denial model on visits before July 2025, store it, and score later claims."""
+    features = risk.claim_features(model(spark, root))
+    path = run_dir(spark, "denial-risk-model")
+    risk.train_denial_model(features, risk.DEFAULT_CUT, path)
+    return risk.score_claims(features, risk.DEFAULT_CUT, path)
