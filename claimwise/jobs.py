@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwise.plans import kpis, networks, pipeline, quality, reports, risk, synth, trends
+from claimwise.plans import kpis, networks, peers, pipeline, quality, reports, risk, synth, trends
 from claimwise.plans.star import build_model, build_star
 from claimwise.session import run_dir
 from claimwise.sources import warehouse
@@ -345,3 +345,8 @@ def denial_risk_model(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "denial-risk-model")
     risk.train_denial_model(features, risk.DEFAULT_CUT, path)
     return risk.score_claims(features, risk.DEFAULT_CUT, path)
+
+
+def provider_peer_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Providers clustered by procedure and diagnosis mix, with billing against peers."""
+    return peers.provider_peer_groups(model(spark, root))
