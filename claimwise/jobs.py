@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimwise.plans import kpis, networks, peers, pipeline, quality, reports, risk, synth, trends
 from claimwise.plans.star import build_model, build_star
-from claimwise.session import run_dir
+from claimwise.session import run_dir, shared_dir
 from claimwise.sources import warehouse
 from claimwise.sources.tables import read_raw_tables
 
@@ -349,4 +349,5 @@ def denial_risk_model(spark: SparkSession, root: str) -> DataFrame:
 
 def provider_peer_groups(spark: SparkSession, root: str) -> DataFrame:
     """Providers clustered by procedure and diagnosis mix, with billing against peers."""
+    shared_dir(spark)
     return peers.provider_peer_groups(model(spark, root))

@@ -60,7 +60,9 @@ def provider_peer_groups(model: Model, groups: int = DEFAULT_GROUPS, seed: int =
     smallest, trimmed and in lower case).
     """
     lines = model["claim_lines"].where(F.col("provider_key").isNotNull())
-    vectors = mix_vectors(mix_terms(lines))
+    # Indexing, sizing, fitting and assigning each read the mixes; checkpoints to the
+    # shared folder build them once and keep the lineage short.
+    vectors = mix_vectors(mix_terms(lines).checkpoint()).checkpoint()
     clusters = KMeans(k=groups, seed=seed, featuresCol="features", predictionCol="peer_group") \
         .fit(vectors).transform(vectors).select("provider_key", "peer_group")
     billing = lines.groupBy("provider_key").agg(
