@@ -341,8 +341,9 @@ def monthly_claims_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def denial_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Train a denial model on visits before July 2025, store it, and score later claims."""
-    features = risk.claim_features(model(spark, root))
     path = run_dir(spark, "denial-risk-model")
+    # Fitting and scoring both read the features; a checkpoint builds them once.
+    features = risk.claim_features(model(spark, root)).checkpoint()
     risk.train_denial_model(features, risk.DEFAULT_CUT, path)
     return risk.score_claims(features, risk.DEFAULT_CUT, path)
 
