@@ -13,6 +13,8 @@ import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from claimwise.session import run_dir
+
 
 def locate(uri: str) -> tuple[pafs.FileSystem, str]:
     """The file system and the path on it of a URI or a local path, in Hadoop's spelling too."""
@@ -41,3 +43,11 @@ def one_file_each(files: DataFrame) -> DataFrame:
     """The table of files dealt out so that tasks share the files evenly."""
     n = max(files.count(), 1)
     return files.repartitionByRange(n, "file")
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written as a table in the shared folder and read back, so that what follows
+    neither computes them again nor depends on the executors that did."""
+    folder = run_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
