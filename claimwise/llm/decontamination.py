@@ -24,10 +24,13 @@ SPANS = "array<struct<print:long,span:long,start:int,length:int>>"
 _SEPARATE = bytes(b if chr(b).isalnum() and b < 128 or b > 127 else 32 for b in range(256)).lower()
 
 
+def separate_words(text: bytes | None) -> list[bytes]:
+    """A text's words: runs of letters, digits and characters beyond ASCII, with A-Z in lower case."""
+    return (text or b"").translate(_SEPARATE).split()
+
+
 def word_hashes(text: bytes | None) -> np.ndarray:
-    """Hashes of a text's words: runs of letters, digits and characters beyond ASCII, with A-Z
-    in lower case."""
-    return WORDS.of((text or b"").translate(_SEPARATE).split())
+    return WORDS.of(separate_words(text))
 
 
 def fingerprints(prints: np.ndarray) -> np.ndarray:
