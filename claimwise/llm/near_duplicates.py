@@ -12,7 +12,8 @@ order of values by frequency is the same for all documents, which keeps the guar
 Hot groups stay cheap. Equal sets are one node. Under each value, documents are first compared
 with one of them only, a different one in each round; what a round links is one group from then
 on, and only documents of different groups are compared further. When a round links nothing new
-or ROUNDS are over, the documents of different groups that still meet are compared in pairs.
+or ROUNDS are over, the documents of different groups that still meet are compared in pairs, but
+for those that short sketches of their sets prove too different.
 Links are confirmed on the full sets.
 """
 
@@ -34,6 +35,7 @@ POSTED = COORDINATES - MATCHES + 1
 FREQUENT_SAMPLE = 8  # one set in so many is counted to find frequent values; only the order depends on it
 MAX_FREQUENT = 1 << 20
 ROUNDS = 3
+SKETCH_BITS = 1024
 CACHED_SETS = 500
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -54,21 +56,29 @@ def signature(items: np.ndarray) -> np.ndarray:
     return lowest
 
 
+def sketch(items: np.ndarray) -> np.ndarray:
+    """For each of SKETCH_BITS parts of the hash range, whether the set has an odd number of items there."""
+    odd = np.bincount((items % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: id, n (size of its set), key (equal for equal sets, null for empty ones), signature."""
+    """Per document: id, n (size of its set), key (equal for equal sets, null for empty ones), signature, sketch."""
     def scan(batches):
         for batch in batches:
-            n, keys, signatures = [], [], []
+            n, keys, signatures, sketches = [], [], [], []
             for text in batch.column(1).to_pylist():
                 s = shingles(text, size)
                 n.append(len(s))
                 keys.append(np.array([s.sum(), np.bitwise_xor.reduce(mix(s))], np.uint64).tobytes() if len(s) else None)
                 signatures.append(signature(s).tobytes() if len(s) else None)
+                sketches.append(sketch(s))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())],
-                ["id", "n", "key", "signature"])
+                [batch.column(0), pa.array(n, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary()),
+                 pa.array(sketches, pa.list_(pa.int64()))],
+                ["id", "n", "key", "signature", "sketch"])
 
-    return docs.mapInArrow(scan, "id long, n long, key binary, signature binary")
+    return docs.mapInArrow(scan, "id long, n long, key binary, signature binary, sketch array<long>")
 
 
 def _values(signatures: list[bytes]) -> np.ndarray:
@@ -181,10 +191,14 @@ def _still_open(posted: DataFrame, group: DataFrame) -> DataFrame:
     return stored(grouped.join(several.select("value"), "value", "left_semi"), "open-postings")
 
 
-def _in_pairs(meeting: DataFrame, pct: int) -> DataFrame:
-    """All pairs (a, b) of nodes of different groups that meet under a value."""
-    other = meeting.select("value", *(F.col(c).alias(c + "2") for c in ("id", "n", "g")))
-    return (meeting.join(other, "value").where((F.col("g") < F.col("g2")) & _sizes_fit("n", "n2", pct))
+def _in_pairs(meeting: DataFrame, sketches: DataFrame, pct: int) -> DataFrame:
+    """The pairs (a, b) of nodes of different groups that meet under a value and can be similar
+    by their sketches: sets differ in at least as many shingles as their sketches do in bits."""
+    meeting = stored(meeting.join(sketches, "id"), "open-postings")
+    other = meeting.select("value", *(F.col(c).alias(c + "2") for c in ("id", "n", "g", "sketch")))
+    different = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch2")[i])) for i in range(SKETCH_BITS // 64))
+    possible = (100 + pct) * different <= (100 - pct) * (F.col("n") + F.col("n2"))
+    return (meeting.join(other, "value").where((F.col("g") < F.col("g2")) & _sizes_fit("n", "n2", pct) & possible)
             .select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct())
 
 
@@ -202,9 +216,9 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     sets = stored(_sets(rows, shingle_words), "shingle-sets")
     some = sets.where("key IS NOT NULL AND id IS NOT NULL")
-    equal = some.groupBy("key").agg(F.min(F.struct("id", "n", "signature")).alias("first"))
+    equal = some.groupBy("key").agg(F.min(F.struct("id", "n", "signature", "sketch")).alias("first"))
     equal = stored(equal.select("key", "first.*"), "distinct-sets")
-    nodes = equal.select("id", "n", "signature").dropDuplicates(["id"])
+    nodes = equal.select("id", "n", "signature", "sketch").dropDuplicates(["id"])
     posted = _postings(nodes)
 
     meeting = posted.withColumn("g", F.col("id"))  # g: the group that a node is in so far
@@ -215,7 +229,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
             break
         links = new if links is None else links.unionByName(new)
         meeting = _still_open(posted if turn == 0 else meeting.drop("g"), connected_components(links, "a", "b"))
-    rest = _agreeing(_in_pairs(meeting, similarity_pct), nodes).select("a", "b")
+    rest = _agreeing(_in_pairs(meeting, nodes.select("id", "sketch"), similarity_pct), nodes).select("a", "b")
     rest = _confirmed(stored(rest, "pairs"), rows, shingle_words, similarity_pct)
 
     component = connected_components(links.unionByName(rest), "a", "b").toDF("id", "component")
