@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Elements that are never part of an article.
-REMOVED = set("head script style noscript template svg math iframe object canvas audio video nav footer aside "
+REMOVED = set("head title script style noscript template svg math iframe object canvas audio video nav footer aside "
               "menu dialog form button select textarea fieldset".split())
 #: Words that mark such parts in the names of a class or id, or in a role.
 REMOVED_NAMES = set("ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
