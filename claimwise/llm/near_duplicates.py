@@ -242,9 +242,17 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id, as it was."""
+    """One document of each group of near duplicates, the one with the smallest id, as it was.
+
+    Of rows that repeat both an id and its text one stays; rows without an id all stay.
+    """
     copies = link_near_duplicates(docs, id_col, text_col).where("NOT kept").select(id_col)
-    return docs.join(copies, id_col, "left_anti").select(docs.columns)
+    kept = docs.join(copies, id_col, "left_anti").select(docs.columns)
+    repeated = stored(docs.groupBy(id_col).count().where("count > 1").select(id_col), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, id_col, "left_anti").select(docs.columns).unionByName(
+        kept.join(repeated, id_col, "left_semi").select(docs.columns).dropDuplicates([id_col, text_col]))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -51,5 +51,7 @@ def test_odd_rows_and_empty_table(spark, odd_docs):
     assert [found[i].component_id for i in (0, 1, 2, 3, 5, 6, 7, 8)] == [0, 1, 2, 3, 5, 5, 7, 7]
     assert found[None].component_id is None and found[0].n_shingles == 0
     kept = nd.drop_near_duplicates(odd_docs)
-    assert kept.columns == odd_docs.columns and {6, 8}.isdisjoint(r.doc_id for r in kept.collect())
+    ids = [r.doc_id for r in kept.collect()]
+    assert kept.columns == odd_docs.columns and {6, 8}.isdisjoint(ids)
+    assert ids.count(3) == 1 and ids.count(None) == 1  # a repeated row stays once
     assert nd.link_near_duplicates(odd_docs.limit(0)).count() == 0
