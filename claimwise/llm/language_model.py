@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimwise.llm.counts import most_frequent
 from claimwise.llm.files import stored
 from claimwise.llm.hashing import ODD, WORDS, mix
 from claimwise.llm.toxicity import held_out
@@ -27,7 +28,7 @@ SEGMENT_BITS = 1 << 17  # an n-gram's bits all lie in one segment
 BITS_PER_ENTRY = 12
 HASHES = 4
 MAX_BYTES = 1 << 26
-FREQUENT_WORDS = 1 << 20
+FREQUENT_WORDS = 1 << 19
 TOKENS_AT_ONCE = 1 << 20
 
 
@@ -151,10 +152,8 @@ def score_texts(docs: DataFrame, learned: DataFrame, id_col: str = "doc_id", tex
     total, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # how often a token's pair occurred elsewhere: the weight of pairs against single words
     again = (counted.where("pair").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] + 1) / (total + 2)
-    top = known.orderBy(F.desc("n"), "gram").limit(FREQUENT_WORDS).toPandas()
-    top_gram = top["gram"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(top_gram)
-    shared = spark.sparkContext.broadcast((build_filter(counted), top_gram[order], top["n"].to_numpy(np.int64)[order]))
+    top, top_n = most_frequent(known, "gram", FREQUENT_WORDS)
+    shared = spark.sparkContext.broadcast((build_filter(counted), top, top_n))
 
     def score(words: np.ndarray, counts: FrequencyFilter) -> np.ndarray:
         """Each token's log10 probability."""
@@ -186,7 +185,7 @@ def score_texts(docs: DataFrame, learned: DataFrame, id_col: str = "doc_id", tex
     scanned = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).mapInArrow(
         scan, f"id {id_type}, n_tokens long, logs double, known long, score double, rare array<long>")
     scanned = stored(scanned.withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    if distinct > FREQUENT_WORDS:
+    if distinct > len(top):
         rest = (scanned.select("row", F.explode("rare").alias("gram")).join(known, "gram")
                 .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs"), F.count("*").alias("more_known")))
         scanned = scanned.drop("rare").join(rest, "row", "left")
