@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimwise.llm.counts import most_frequent
 from claimwise.llm.files import stored
 from claimwise.llm.hashing import WORDS, mix, runs
 from claimwise.operators.components import connected_components
@@ -95,12 +96,13 @@ def _frequent_values(nodes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 value, count = np.unique(_values(batch.column(0).to_pylist()), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(count)], ["value", "n"])
 
-    counted = (nodes.where(F.pmod(F.xxhash64("id"), F.lit(FREQUENT_SAMPLE)) == 0).select("signature")
-               .mapInArrow(scan, "value long, n long").groupBy("value").agg(F.sum("n").alias("n")).where("n > 1")
-               .orderBy(F.desc("n"), "value").limit(MAX_FREQUENT).toPandas())
-    value = counted["value"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(value)
-    return value[order], np.arange(len(value), 0, -1, dtype=np.uint64)[order]
+    counted = stored(nodes.where(F.pmod(F.xxhash64("id"), F.lit(FREQUENT_SAMPLE)) == 0).select("signature")
+                     .mapInArrow(scan, "value long, n long").groupBy("value").agg(F.sum("n").alias("n")).where("n > 1"),
+                     "frequent-values")
+    value, n = most_frequent(counted, "value", MAX_FREQUENT)
+    ranks = np.empty(len(value), np.uint64)
+    ranks[np.lexsort((value, n))] = np.arange(1, len(value) + 1, dtype=np.uint64)
+    return value, ranks
 
 
 def _postings(nodes: DataFrame) -> DataFrame:
