@@ -29,18 +29,37 @@ NO_ID = -(1 << 63)  # stands for a null document id
 CACHED_WORDS = 1_000_000
 
 
+def _places(bits: int) -> list[tuple[int, int, int]]:
+    """For each of eight ids, which fill whole bytes together: its first and last byte, and how
+    many bits of the last byte follow it."""
+    ends = [(k * bits // 8, ((k + 1) * bits - 1) // 8, (k + 1) * bits) for k in range(8)]
+    return [(first, last, 8 * (last + 1) - end) for first, last, end in ends]
+
+
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """The ids with the given number of bits each, high bits first, filled up to a byte."""
-    wide = np.unpackbits(ids.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)
-    return np.packbits(wide[:, 32 - bits:]).tobytes()
+    eights = np.zeros((-(-len(ids) // 8), 8), np.uint64)
+    eights.ravel()[:len(ids)] = ids
+    out = np.zeros((len(eights), bits), np.uint8)
+    for k, (first, last, after) in enumerate(_places(bits)):
+        wide = eights[:, k] << np.uint64(after)
+        for j in range(first, last + 1):
+            out[:, j] |= (wide >> np.uint64(8 * (last - j))).astype(np.uint8)
+    return out.tobytes()[:-(-len(ids) * bits // 8)]
 
 
 def unpack(data: bytes, bits: int, n: int) -> np.ndarray:
     """The first n ids of packed data."""
-    narrow = np.unpackbits(np.frombuffer(data, np.uint8), count=n * bits).reshape(n, bits)
-    wide = np.zeros((n, 32), np.uint8)
-    wide[:, 32 - bits:] = narrow
-    return np.packbits(wide, axis=1).view(">u4").ravel().astype(np.uint32)
+    packed = np.zeros((-(-n // 8), bits), np.uint8)
+    used = np.frombuffer(data, np.uint8, -(-n * bits // 8))
+    packed.ravel()[:len(used)] = used
+    ids = np.empty((len(packed), 8), np.uint32)
+    for k, (first, last, after) in enumerate(_places(bits)):
+        wide = packed[:, first].astype(np.uint64)
+        for j in range(first + 1, last + 1):
+            wide = wide << np.uint64(8) | packed[:, j]
+        ids[:, k] = wide >> np.uint64(after) & np.uint64((1 << bits) - 1)
+    return ids.ravel()[:n]
 
 
 class TokenWriter:
