@@ -10,7 +10,8 @@ MONEY_TOTAL = "decimal(38,2)"
 
 # A billed amount is a decimal number: optional sign, digits, optional fraction and
 # optional exponent, with spaces around it allowed.
-AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+AMOUNT = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+AMOUNT_PATTERN = rf"^{AMOUNT}\z"
 
 
 def _col(c: Column | str) -> Column:

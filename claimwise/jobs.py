@@ -8,6 +8,7 @@ any of them by name.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimwise.plans import kpis, networks, peers, pipeline, quality, reports, risk, synth, trends
 from claimwise.plans.star import build_model, build_star
@@ -67,7 +68,10 @@ def diagnosis_volume(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_series(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.dashboard_series(model(spark, root))
+    """Store the series that the dashboard chart draws; return it as stored."""
+    target = f"{run_dir(spark, 'dashboard')}/series"
+    kpis.dashboard_series(model(spark, root)).write.parquet(target)
+    return spark.read.parquet(target).orderBy("month")
 
 
 def denial_rate_by_payer_month(spark: SparkSession, root: str) -> DataFrame:
@@ -224,7 +228,8 @@ def refresh_audit(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole refresh into a new warehouse folder; return the stored fact."""
     target = run_dir(spark, "warehouse")
-    pipeline.full_refresh(spark, read_raw_tables(spark, root), target, f"{target}/_export")
+    audit = pipeline.full_refresh(spark, read_raw_tables(spark, root), target, f"{target}/_export")
+    audit.write.parquet(f"{target}/_audit")
     return warehouse.read_table(spark, target, "fact_claims")
 
 
@@ -256,7 +261,8 @@ def warehouse_sql(spark: SparkSession, root: str) -> DataFrame:
     """Store the warehouse, then answer the chart query from the stored tables by name."""
     target = run_dir(spark, "warehouse")
     pipeline.full_refresh(spark, read_raw_tables(spark, root), target)
-    return warehouse.query_warehouse(spark, target, kpis.CHART_SQL)
+    chart = warehouse.query_warehouse(spark, target, kpis.CHART_SQL)
+    return chart.withColumn("denial_rate_pct", F.col("denial_rate_pct").cast("double"))
 
 
 def _counts(spark: SparkSession, root: str) -> dict[str, int]:
@@ -265,20 +271,25 @@ def _counts(spark: SparkSession, root: str) -> dict[str, int]:
     return {name: raw[name].count() for name in ("encounters_raw", "providers_raw")}
 
 
+def _values(spark: SparkSession, root: str) -> synth.SourceValues:
+    """The most frequent values of the raw extracts, which the generated ones use."""
+    return synth.frequent_values(read_raw_tables(spark, root))
+
+
 def synth_providers(spark: SparkSession, root: str) -> DataFrame:
     """As many generated providers as the provider directory has rows."""
-    return synth.synth_providers(spark, _counts(spark, root)["providers_raw"])
+    return synth.synth_providers(spark, _counts(spark, root)["providers_raw"], _values(spark, root))
 
 
 def synth_encounters(spark: SparkSession, root: str) -> DataFrame:
     """As many generated encounters as the encounter extract has rows."""
     n = _counts(spark, root)
-    return synth.synth_encounters(spark, n["encounters_raw"], n["providers_raw"])
+    return synth.synth_encounters(spark, n["encounters_raw"], n["providers_raw"], _values(spark, root))
 
 
 def synth_claims(spark: SparkSession, root: str) -> DataFrame:
     """One generated claim per generated encounter."""
-    return synth.synth_claims(synth_encounters(spark, root))
+    return synth.synth_claims(synth_encounters(spark, root), _values(spark, root))
 
 
 def inject_defects(spark: SparkSession, root: str) -> DataFrame:
@@ -295,7 +306,7 @@ def generate_source_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Generate extracts sized like the given ones, write them as CSV, count them back."""
     n = _counts(spark, root)
     target = run_dir(spark, "generated")
-    generated = synth.generate_extracts(spark, n["encounters_raw"], n["providers_raw"])
+    generated = synth.generate_extracts(spark, n["encounters_raw"], _values(spark, root), n["providers_raw"])
     pipeline.write_extracts(generated, target)
     return pipeline.table_counts(pipeline.read_extracts(spark, target))
 
@@ -310,7 +321,8 @@ def claims_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Validate every raw claim, store passed and quarantined rows; return the quarantine."""
     raw = read_raw_tables(spark, root)
     target = run_dir(spark, "validation")
-    pipeline.quarantine_claims(spark, raw["claims_raw"], raw["encounters_raw"], target)
+    reasons = pipeline.quarantine_claims(spark, raw["claims_raw"], raw["encounters_raw"], target)
+    reasons.write.parquet(f"{target}/reason_counts")
     return spark.read.parquet(f"{target}/quarantine")
 
 
@@ -320,7 +332,7 @@ def payer_name_matching(spark: SparkSession, root: str) -> DataFrame:
 
 
 def billed_amount_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    """Fact claims with a billed amount unusual for their procedure and payer."""
+    """Fact claims with a billed amount unusual for their procedure, payer and provider."""
     return trends.billed_amount_anomalies(model(spark, root))
 
 

@@ -7,7 +7,7 @@ providers_raw. A report's oracle SQL appends its final SELECT to it.
 
 from __future__ import annotations
 
-from claimwise.functions.money import AMOUNT_PATTERN
+from claimwise.functions.money import AMOUNT
 from claimwise.functions.text import MISSING_TOKENS, WHITESPACE_CLASS
 
 _TOKENS = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
@@ -27,7 +27,7 @@ def money_sql(c: str) -> str:
     """SQL for the billed-amount rule."""
     t = f"trim({c}, ' ')"
     return (
-        f"COALESCE(CASE WHEN regexp_full_match({t}, '{AMOUNT_PATTERN[1:-1]}') "
+        f"COALESCE(CASE WHEN regexp_full_match({t}, '{AMOUNT}') "
         f"THEN TRY_CAST({t} AS DECIMAL(18,2)) END, CAST(0 AS DECIMAL(18,2)))"
     )
 

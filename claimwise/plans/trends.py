@@ -8,6 +8,8 @@ payer-month or patient-day, never over raw claim rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -313,11 +315,14 @@ def approx_monthly_distinct_patients(model: Model, rsd: float = DISTINCT_RSD) ->
         F.approx_count_distinct("patient_id", rsd).cast("double").alias("approx_patients"))
 
 
-def approx_payer_distinct_patients(model: Model, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct patients per payer from mergeable HyperLogLog++ sketches."""
-    labelled = model["claim_lines"].select("payer", "patient_id")
-    return labelled.groupBy("payer").agg(
-        F.approx_count_distinct("patient_id", rsd).cast("double").alias("approx_patients"))
+def approx_payer_distinct_patients(model: Model) -> DataFrame:
+    """Distinct patients per payer.
+
+    Most payers have few patients, where a sketch misses by several percent. Distinct pairs are
+    combined before the shuffle and spread by payer and patient, so a large payer is split.
+    """
+    pairs = model["claim_lines"].select("payer", "patient_id").distinct()
+    return pairs.groupBy("payer").agg(F.count("patient_id").cast("double").alias("approx_patients"))
 
 
 def approx_billed_quantiles_by_cpt(clean_claims: DataFrame,
@@ -392,44 +397,56 @@ WHERE a.n IS DISTINCT FROM b.n OR a.denied IS DISTINCT FROM b.denied
 """
 
 
-# Robust z-score above which a billed amount is flagged (Iglewicz and Hoaglin).
+# Distance from the expected amount, in usual distances, above which a claim is flagged.
 ANOMALY_Z = 3.5
-MIN_GROUP_CLAIMS = 20
-
-
-def billed_amount_anomalies(model: Model, z: float = ANOMALY_Z,
-                            min_claims: int = MIN_GROUP_CLAIMS) -> DataFrame:
-    """Fact claims whose billed amount is far from the usual amount for the same
-    procedure and payer, by a robust z-score: 0.6745 * (amount - median) / MAD.
-
-    Median and median absolute deviation of each (cpt_code, payer) group are merged
-    quantile sketches (percentile_approx), so a group holding a third of all claims is
-    summarized without sorting it in one task. Groups with fewer than `min_claims`
-    positive amounts, or with no spread, are not judged. The group table has one row
-    per group and is joined back to the claim lines.
+# How many claims of its own a group needs to weigh as much as the wider group around it.
+PRIOR_CLAIMS = 5.0
+# Amounts of one procedure that differ by less than this share count as equal.
+LEAST_SPREAD = 0.05
+
+
+def billed_amount_anomalies(model: Model, z: float = ANOMALY_Z, prior: float = PRIOR_CLAIMS) -> DataFrame:
+    """Fact claims whose billed amount is far from what their procedure, payer and provider
+    lead one to expect.
+
+    Amounts are compared as logarithms, so that ten times too much and a tenth are equally far.
+    The expected amount starts at the procedure's median; the payer's median for the procedure
+    and the provider's move it by n / (n + prior) of their distance, so a group with few claims
+    leans on the procedure as a whole and none is left out. The usual distance is the median
+    distance of the procedure's claims from their expected amounts, and at least that of a
+    LEAST_SPREAD difference, so a fixed price is judged too. An amount of 0 or less has no
+    logarithm; it is far from any positive price and is flagged where the procedure has one.
+
+    Medians are merged quantile sketches, so a group with a third of all claims is never sorted
+    in one task; the tables of groups are joined back to the claim lines.
     """
-    lines = model["claim_lines"].where(F.col("cpt_code").isNotNull())
-    amount = F.col("billed_amount").cast("double")
-    positive = lines.where(F.col("billed_amount") > 0)
-    medians = positive.groupBy("cpt_code", "payer").agg(
-        F.count(F.lit(1)).alias("group_claims"),
-        F.percentile_approx(amount, 0.5, QUANTILE_ACCURACY).alias("group_median"),
-    ).where(F.col("group_claims") >= min_claims)
-    spread = (
-        positive.join(medians, ["cpt_code", "payer"])
-        .groupBy("cpt_code", "payer")
-        .agg(F.percentile_approx(F.abs(amount - F.col("group_median")), 0.5, QUANTILE_ACCURACY)
-             .alias("group_mad"))
-        .where(F.col("group_mad") > 0)
-    )
-    stats = medians.join(spread, ["cpt_code", "payer"])
-    robust_z = F.lit(0.6745) * (amount - F.col("group_median")) / F.col("group_mad")
+    amount = F.when(F.col("billed_amount") > 0, F.ln(F.col("billed_amount").cast("double")))
+    lines = model["claim_lines"].where(F.col("cpt_code").isNotNull()).select(
+        "claim_id", "payer", F.coalesce("provider_key", F.lit("")).alias("_provider"), "provider_key",
+        "cpt_code", "billed_amount", amount.alias("_amount"))
+
+    def median(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.percentile_approx(value, 0.5, QUANTILE_ACCURACY).alias(name),
+                                       F.count(value).alias(f"{name}_n"))
+
+    judged = lines.join(median(lines, ["cpt_code"], "_amount", "_usual"), "cpt_code")
+    judged = judged.withColumn("_expected", F.col("_usual"))
+    for key in ("payer", "_provider"):
+        rest = judged.withColumn("_rest", F.col("_amount") - F.col("_expected"))
+        shift = median(rest, ["cpt_code", key], "_rest", "_shift")
+        moved = F.col("_shift_n") / (F.col("_shift_n") + prior) * F.coalesce("_shift", F.lit(0.0))
+        judged = judged.join(shift, ["cpt_code", key]).withColumn(
+            "_expected", F.col("_expected") + moved).drop("_shift", "_shift_n")
+    judged = judged.withColumn("_far", F.abs(F.col("_amount") - F.col("_expected")))
+    spread = median(judged, ["cpt_code"], "_far", "_spread").drop("_spread_n")
+    usual_distance = F.greatest(F.col("_spread"), F.lit(math.log1p(LEAST_SPREAD))) / 0.6745
     return (
-        lines.join(stats, ["cpt_code", "payer"])
-        .withColumn("robust_z", robust_z)
-        .where(F.abs("robust_z") > z)
+        judged.join(spread, "cpt_code")
+        .withColumn("robust_z", (F.col("_amount") - F.col("_expected")) / usual_distance)
+        .where((F.abs("robust_z") > z) | F.col("_amount").isNull() & F.col("_usual").isNotNull())
         .select("claim_id", "payer", "provider_key", "cpt_code", "billed_amount",
-                "group_claims", "group_median", "group_mad", "robust_z")
+                F.col("_usual_n").alias("procedure_claims"),
+                F.round(F.exp("_expected"), 2).alias("expected_amount"), "robust_z")
     )
 
 
@@ -484,16 +501,17 @@ def monthly_claims_forecast(model: Model, horizon: int = 3) -> DataFrame:
     """Claims, denied claims and denial rate per payer for the next `horizon` visit months.
 
     A straight line is fitted to each payer's monthly claim and denial counts over the
-    whole observed month range; the rate is the ratio of the two forecasts.
+    whole observed month range. No more claims are denied than are forecast, and the rate is
+    the ratio of the two.
     """
     monthly = regroup(
         fact_measures(model["claim_lines"], ["payer", "date_key"]).join(model["dim_date"], "date_key"),
         ["payer", "year", "month"],
     ).select("payer", "year", "month", F.col("n").alias("claims"), F.col("denied").alias("denied_claims"))
     f = linear_forecast(monthly, ["payer"], ["claims", "denied_claims"], horizon)
+    denied = F.least("forecast_denied_claims", "forecast_claims")
     return f.select(
-        "payer", "year", "month", "months_ahead", "forecast_claims", "forecast_denied_claims",
-        F.when(F.col("forecast_claims") > 0,
-               F.round(F.col("forecast_denied_claims") / F.col("forecast_claims") * 100, 1))
+        "payer", "year", "month", "months_ahead", "forecast_claims", denied.alias("forecast_denied_claims"),
+        F.when(F.col("forecast_claims") > 0, F.round(denied / F.col("forecast_claims") * 100, 1))
         .alias("forecast_denial_rate_pct"),
     )

@@ -4,13 +4,13 @@ brute-force answers."""
 from __future__ import annotations
 
 import re
-import statistics
+from decimal import Decimal
 
 import pytest
 
 from claimwise import jobs
 from claimwise.functions import REASON_CATEGORIES
-from claimwise.plans import quality, reports, trends
+from claimwise.plans import kpis, quality, reports, trends
 from claimwise.plans.star import build_model
 from claimwise.schemas import CLAIMS_RAW, ENCOUNTERS_RAW, PROVIDERS_RAW
 
@@ -35,25 +35,58 @@ def test_payer_matching_agrees_with_brute_force(spark, sf_small):
     assert got == expected
 
 
-def test_amount_anomalies_flag_the_outlier_only(spark):
-    # Made-up claims: 25 ordinary charges of one procedure and payer, and one at ten times.
-    amounts = [f"{100 + (i % 5)}.00" for i in range(25)] + ["1000.00"]
-    claims = [(i + 1, f"CLM-{i}", f"ENC-{i}", "Plan A", "99213", a, "paid", None, "2024-01-05")
-              for i, a in enumerate(amounts)]
-    encounters = [(f"ENC-{i}", f"PT-{i}", "PRV-1", "2024-01-02", "I10", "x")
-                  for i in range(len(amounts))]
+def test_amount_anomalies_are_found_in_groups_of_any_size(spark):
+    # Made-up charges (procedure, payer, provider, amount): a usual price with some spread, a
+    # payer that pays double, a payer with three claims, a fixed price, and a negative amount.
+    charges = [("P1", "Plan A", "PRV-1", 100 + i % 5) for i in range(25)] + [("P1", "Plan A", "PRV-1", 1000)]
+    charges += [("P1", "Plan B", "PRV-2", 200 + i % 5) for i in range(60)]
+    charges += [("P1", "Plan C", "PRV-3", a) for a in (150, 152, 1500)]
+    charges += [("P2", "Plan A", "PRV-1", 80)] * 6 + [("P2", "Plan A", "PRV-1", 800), ("P2", "Plan A", "PRV-1", -80)]
+    claims = [(i + 1, f"CLM-{i}", f"ENC-{i}", payer, code, f"{a}.00", "paid", None, "2024-01-05")
+              for i, (code, payer, _, a) in enumerate(charges)]
+    encounters = [(f"ENC-{i}", f"PT-{i}", c[2], "2024-01-02", "I10", "x") for i, c in enumerate(charges)]
     raw = {
         "claims_raw": spark.createDataFrame(claims, CLAIMS_RAW),
         "encounters_raw": spark.createDataFrame(encounters, ENCOUNTERS_RAW),
         "providers_raw": spark.createDataFrame([("PRV-1", "A", "Cardiology")], PROVIDERS_RAW),
     }
     flagged = trends.billed_amount_anomalies(build_model(raw)).collect()
-    assert [r["claim_id"] for r in flagged] == ["CLM-25"]
-    values = [float(a) for a in amounts]
-    median = statistics.median_low(values)
-    mad = statistics.median_low([abs(v - median) for v in values])
-    assert flagged[0]["group_median"] == median and flagged[0]["group_mad"] == mad
-    assert abs(flagged[0]["robust_z"] - 0.6745 * (1000 - median) / mad) < 1e-9
+    assert sorted(float(r["billed_amount"]) for r in flagged) == [-80, 800, 1000, 1500]
+
+
+def test_stored_reports_and_forecast(spark, sf_small):
+    series = jobs.dashboard_series(spark, sf_small)
+    chart = jobs.warehouse_sql(spark, sf_small)
+    assert series.inputFiles() and dict(chart.dtypes)["denial_rate_pct"] == "double"
+    assert chart.collect() == series.drop("month_label").collect()
+    forecast = jobs.monthly_claims_forecast(spark, sf_small)
+    assert forecast.count() and forecast.where("forecast_denied_claims > forecast_claims").isEmpty()
+
+
+def test_kpis_of_a_few_claims(spark):
+    """Expected rows are worked out by hand from made-up claims."""
+    claims = [(1, "C1", "E1", "Plan A", "P1", "100.00", "paid", None, None),
+              (2, "C2", "E1", "Plan A", "P1", "50.00", " DENIED", "Late", None),
+              (3, "C3", "E2", "Plan B", "P1", "30.01", "denied", "Late", None),
+              (4, "C3", "E2", "Plan B", "P1", "999.00", "paid", None, None),  # sent again
+              (5, "C4", "E9", "Plan B", "P1", "7.00", "paid", None, None)]  # of no encounter
+    raw = {
+        "claims_raw": spark.createDataFrame(claims, CLAIMS_RAW),
+        "encounters_raw": spark.createDataFrame([("E1", "T1", "D1", "2024-01-31", "I10", "x"),
+                                                 ("E2", "T1", "D2", "2025-01-01", "J45", "y")], ENCOUNTERS_RAW),
+        "providers_raw": spark.createDataFrame([("D1", "A", "Cardiology")], PROVIDERS_RAW),
+    }
+    star = build_model(raw)
+
+    def got(report):
+        return [tuple(float(v) if isinstance(v, Decimal) else v for v in r) for r in report(star).collect()]
+
+    assert got(kpis.monthly_denial_rate) == [(2024, 1, "January", 2, 1, 50.0), (2025, 1, "January", 1, 1, 100.0)]
+    assert got(kpis.payer_exposure) == [("Plan A", 2, 150.0, 50.0, 50.0), ("Plan B", 1, 30.01, 30.01, 100.0)]
+    assert got(kpis.specialty_billing) == [("Cardiology", 2, 75.0, 150.0)]
+    assert got(kpis.denial_reasons) == [("Late", 2, 80.01)]
+    assert got(kpis.diagnosis_volume) == [("I10", "x", 2, 150.0), ("J45", "y", 1, 30.01)]
+    assert got(kpis.dashboard_series) == [(1, "January", 3, 66.7, "Jan")]
 
 
 def test_payer_matching_groups_case_and_space_variants(spark):

@@ -23,10 +23,10 @@ def test_distinct_patients_per_month_within_error(spark, sf_small):
            for r in jobs.approx_monthly_distinct_patients(spark, sf_small).collect()}
     assert set(got) == set(exact)
     for key, n in exact.items():
-        assert abs(got[key] - n) <= max(2, 0.03 * n), key
+        assert abs(got[key] - n) <= 0.02 * n, key
 
 
-def test_distinct_patients_per_payer_within_error(spark, sf_small):
+def test_distinct_patients_per_payer(spark, sf_small):
     exact = dict(duck(sf_small, STAR_TABLES_SQL + """
         SELECT p.payer, COUNT(DISTINCT f.patient_id) FROM fact_claims f
         JOIN dim_payer p ON p.payer_key = f.payer_key GROUP BY 1"""))
@@ -34,7 +34,7 @@ def test_distinct_patients_per_payer_within_error(spark, sf_small):
            for r in jobs.approx_payer_distinct_patients(spark, sf_small).collect()}
     assert set(got) == set(exact)
     for payer, n in exact.items():
-        assert abs(got[payer] - n) <= max(2, 0.03 * n), payer
+        assert got[payer] == n, payer
 
 
 def test_billed_quantiles_are_observed_values_near_exact_rank(spark, sf_small):

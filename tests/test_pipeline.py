@@ -150,16 +150,29 @@ def test_replayed_batch_is_not_stored_twice(spark, raw, tmp_path):
     assert ingest.stored_fact(spark, root).count() == build_star(raw)["fact_claims"].count()
 
 
+# Made-up values for generated rows.
+VALUES = synth.SourceValues(("Cardiology", "Surgery"), ("Plan A", "Plan B", "Plan C"), (("A1", "first"), ("B2", "second")),
+                            (("10001", "50.00"), ("10002", "75.00")), ("No referral", "Late"))
+
+
+def test_generated_values_come_from_the_extracts(spark, raw):
+    values = synth.frequent_values(raw)
+    payers = {r["payer"] for r in raw["claims_raw"].collect()}
+    assert values.payers and set(values.payers) <= payers
+    empty = synth.frequent_values({name: t.limit(0) for name, t in raw.items()})
+    assert empty.payers == ("Unknown",) and empty.procedures == (("Unknown", "0.00"),)
+
+
 def test_generator_is_reproducible_and_partition_free(spark):
-    a = synth.synth_claims(synth.synth_encounters(spark, 500, 8, seed=7), seed=7)
-    b = synth.synth_claims(synth.synth_encounters(spark, 500, 8, seed=7).repartition(5), seed=7)
+    a = synth.synth_claims(synth.synth_encounters(spark, 500, 8, VALUES, seed=7), VALUES, seed=7)
+    b = synth.synth_claims(synth.synth_encounters(spark, 500, 8, VALUES, seed=7).repartition(5), VALUES, seed=7)
     assert rows(a) == rows(b)
     denied = a.where(F.col("claim_status") == "Denied").count()
     assert 20 <= denied <= 110
-    lags = a.join(synth.synth_encounters(spark, 500, 8, seed=7), "encounter_id").select(
+    lags = a.join(synth.synth_encounters(spark, 500, 8, VALUES, seed=7), "encounter_id").select(
         F.datediff(F.to_date("submitted_date"), F.to_date("visit_date")).alias("lag"))
     assert {r["lag"] for r in lags.collect()} <= set(range(1, 15))
-    providers = synth.synth_providers(spark, 30).orderBy("provider_id").collect()
+    providers = synth.synth_providers(spark, 30, VALUES).orderBy("provider_id").collect()
     assert providers[0]["provider_name"] == "Provider A"
     assert providers[26]["provider_name"] == "Provider A1"
 
@@ -178,7 +191,7 @@ def test_inject_duplicates_copies_exactly_k_distinct_rows(spark, raw, k):
 
 
 def test_generated_extracts_run_through_the_refresh(spark, tmp_path):
-    extracts = synth.generate_extracts(spark, 300, 8, seed=42, n_duplicates=5)
+    extracts = synth.generate_extracts(spark, 300, VALUES, 8, seed=42, n_duplicates=5)
     root = str(tmp_path / "gen")
     pipeline.write_extracts(extracts, root)
     back = pipeline.read_extracts(spark, root)

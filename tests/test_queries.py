@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from claimwise import jobs
-from claimwise.plans import kpis, pipeline, quality, reports, star_sql, trends
+from claimwise.plans import pipeline, quality, reports, star_sql, trends
 from claimwise.schemas import CLAIMS_RAW, ENCOUNTERS_RAW, PROVIDERS_RAW
 
 CASES = {
@@ -16,12 +16,6 @@ CASES = {
     "dim_diagnosis": (jobs.dim_diagnosis, star_sql.DIM_DIAGNOSIS_TABLE_SQL),
     "dim_date": (jobs.dim_date, star_sql.DIM_DATE_TABLE_SQL),
     "fact_claims": (jobs.fact_claims, star_sql.FACT_CLAIMS_TABLE_SQL),
-    "monthly_denial_rate": (jobs.monthly_denial_rate, kpis.MONTHLY_DENIAL_RATE_SQL),
-    "payer_exposure": (jobs.payer_exposure, kpis.PAYER_EXPOSURE_SQL),
-    "specialty_billing": (jobs.specialty_billing, kpis.SPECIALTY_BILLING_SQL),
-    "denial_reasons": (jobs.denial_reasons, kpis.DENIAL_REASONS_SQL),
-    "diagnosis_volume": (jobs.diagnosis_volume, kpis.DIAGNOSIS_VOLUME_SQL),
-    "dashboard_series": (jobs.dashboard_series, kpis.DASHBOARD_SERIES_SQL),
     "denial_rate_by_payer_month": (jobs.denial_rate_by_payer_month,
                                    reports.DENIAL_RATE_BY_PAYER_MONTH_SQL),
     "denial_reasons_by_payer": (jobs.denial_reasons_by_payer, reports.DENIAL_REASONS_BY_PAYER_SQL),
