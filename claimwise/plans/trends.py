@@ -401,8 +401,9 @@ WHERE a.n IS DISTINCT FROM b.n OR a.denied IS DISTINCT FROM b.denied
 ANOMALY_Z = 3.5
 # How many claims of its own a group needs to weigh as much as the wider group around it.
 PRIOR_CLAIMS = 5.0
-# Amounts of one procedure that differ by less than this share count as equal.
-LEAST_SPREAD = 0.05
+# The least usual distance, as a share of the amount: a fixed price still varies by units billed,
+# and with this share only an amount of about 2.5 times the expected one is flagged.
+LEAST_SPREAD = 0.3
 
 
 def billed_amount_anomalies(model: Model, z: float = ANOMALY_Z, prior: float = PRIOR_CLAIMS) -> DataFrame:
@@ -412,9 +413,10 @@ def billed_amount_anomalies(model: Model, z: float = ANOMALY_Z, prior: float = P
     Amounts are compared as logarithms, so that ten times too much and a tenth are equally far.
     The expected amount starts at the procedure's median; the payer's median for the procedure
     and the provider's move it by n / (n + prior) of their distance, so a group with few claims
-    leans on the procedure as a whole and none is left out. The usual distance is the median
-    distance of the procedure's claims from their expected amounts, and at least that of a
-    LEAST_SPREAD difference, so a fixed price is judged too. An amount of 0 or less has no
+    leans on the procedure as a whole and none is left out. The usual distance is the standard
+    deviation that fits the nearest four fifths of the procedure's claims, so that lines of
+    several units count as usual where they are common. It is at least that of a LEAST_SPREAD
+    difference, so a fixed price is judged too. An amount of 0 or less has no
     logarithm; it is far from any positive price and is flagged where the procedure has one.
 
     Medians are merged quantile sketches, so a group with a third of all claims is never sorted
@@ -438,8 +440,8 @@ def billed_amount_anomalies(model: Model, z: float = ANOMALY_Z, prior: float = P
         judged = judged.join(shift, ["cpt_code", key]).withColumn(
             "_expected", F.col("_expected") + moved).drop("_shift", "_shift_n")
     judged = judged.withColumn("_far", F.abs(F.col("_amount") - F.col("_expected")))
-    spread = median(judged, ["cpt_code"], "_far", "_spread").drop("_spread_n")
-    usual_distance = F.greatest(F.col("_spread"), F.lit(math.log1p(LEAST_SPREAD))) / 0.6745
+    spread = judged.groupBy("cpt_code").agg(F.percentile_approx("_far", 0.8, QUANTILE_ACCURACY).alias("_spread"))
+    usual_distance = F.greatest(F.col("_spread") / 1.2816, F.lit(math.log1p(LEAST_SPREAD)))
     return (
         judged.join(spread, "cpt_code")
         .withColumn("robust_z", (F.col("_amount") - F.col("_expected")) / usual_distance)

@@ -36,11 +36,14 @@ def create_session(master: str | None = None, app: str = "claimwise",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (spark.checkpoint.dir).
 
-    When the session names none, as in a local test, a folder is created and set.
+    When the session names none, as in a local test, a folder is created and set. On a cluster
+    that is an error, since executors cannot see each other's local folders.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if sc.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="claimwise-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
