@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1 << 18
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 

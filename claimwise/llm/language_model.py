@@ -29,7 +29,7 @@ BITS_PER_ENTRY = 12
 HASHES = 4
 MAX_BYTES = 1 << 26
 FREQUENT_WORDS = 1 << 19
-TOKENS_AT_ONCE = 1 << 20
+TOKENS_AT_ONCE = 1 << 18
 
 
 def tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
