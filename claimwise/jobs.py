@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.plans import kpis, networks, peers, pipeline, quality, reports, risk, synth, trends
+from claimwise.plans import denials, kpis, networks, peers, pipeline, quality, reports, risk, synth, trends
 from claimwise.plans.star import build_model, build_star
 from claimwise.session import run_dir, shared_dir
 from claimwise.sources import warehouse
@@ -341,6 +341,16 @@ def denial_reason_categories(spark: SparkSession, root: str) -> DataFrame:
     return reports.denial_reason_categories(model(spark, root))
 
 
+def denial_reason_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Denials per reason and visit quarter, with the change from the quarter before."""
+    return denials.denial_reason_trend(model(spark, root))
+
+
+def resubmission_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per payer, how many claims sent again after a denial were paid."""
+    return denials.resubmission_outcomes(read_raw_tables(spark, root)["claims_raw"])
+
+
 def patient_provider_networks(spark: SparkSession, root: str) -> DataFrame:
     """Each provider's care network (connected through shared patients) and its size."""
     return networks.patient_provider_networks(read_raw_tables(spark, root)["encounters_raw"])

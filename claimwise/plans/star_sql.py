@@ -66,13 +66,8 @@ def mean_cents_sql(total: str, n: str) -> str:
     return f"CAST(sign({cents}) * {q} / 100.0 AS DECIMAL(38,2))"
 
 
-CLEAN_CLAIMS_SQL = f"""
-claims_ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY {present_sql('claim_id')} ORDER BY ingest_seq) AS first_rank
-  FROM claims_raw
-),
-clean_claims AS (
-  SELECT ingest_seq,
+# The cleaned values of a raw claim row.
+CLEAN_COLUMNS_SQL = f"""ingest_seq,
     {present_sql('claim_id')} AS claim_id,
     {present_sql('encounter_id')} AS encounter_id,
     CASE WHEN {missing_sql('payer')} THEN 'Unknown' ELSE payer END AS payer,
@@ -80,7 +75,15 @@ clean_claims AS (
     {money_sql('billed_amount')} AS billed_amount,
     {status_sql('claim_status')} AS claim_status,
     CASE WHEN {missing_sql('denial_reason')} THEN '' ELSE denial_reason END AS denial_reason,
-    {present_sql('submitted_date')} AS submitted_date
+    {present_sql('submitted_date')} AS submitted_date"""
+
+CLEAN_CLAIMS_SQL = f"""
+claims_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY {present_sql('claim_id')} ORDER BY ingest_seq) AS first_rank
+  FROM claims_raw
+),
+clean_claims AS (
+  SELECT {CLEAN_COLUMNS_SQL}
   FROM claims_ranked WHERE first_rank = 1
 )"""
 

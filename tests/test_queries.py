@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 
 from claimwise import jobs
-from claimwise.plans import pipeline, quality, reports, star_sql, trends
+from claimwise.plans import denials, pipeline, quality, reports, star_sql, trends
+from claimwise.plans.star import build_model
 from claimwise.schemas import CLAIMS_RAW, ENCOUNTERS_RAW, PROVIDERS_RAW
 
 CASES = {
@@ -63,6 +64,8 @@ CASES = {
     "late_claim_restatement": (jobs.late_claim_restatement, trends.LATE_CLAIM_RESTATEMENT_SQL),
     "claims_validation_quarantine": (jobs.claims_validation_quarantine,
                                      quality.CLAIMS_VALIDATION_QUARANTINE_SQL),
+    "denial_reason_trend": (jobs.denial_reason_trend, denials.DENIAL_REASON_TREND_SQL),
+    "resubmission_outcomes": (jobs.resubmission_outcomes, denials.RESUBMISSION_OUTCOMES_SQL),
     "refresh_audit": (jobs.refresh_audit, pipeline.REFRESH_AUDIT_SQL),
 }
 
@@ -135,6 +138,34 @@ def test_odd_rows_clean_as_documented(spark, odd_dir):
     assert clean[6]["denial_reason"] == ""
 
 
+def test_resubmissions_count_changed_rows_after_the_first_denial(spark):
+    # Made-up claims: paid after a denial; denied again; an exact repeat; repeats of an earlier
+    # payment; a payment before the denial alone; and rows without an id.
+    rows = [("A", "denied", "P"), ("A", "Paid", "Q"), ("B", "Denied", "P"), ("B", "Denied", "Q"),
+            ("C", "Denied", "P"), ("C", " DENIED ", "P"), ("D", "Paid", "P"), ("D", "Denied", "P"),
+            ("D", "Paid", "P"), (None, "Denied", "P"), (None, "Paid", "P"), ("E", "Denied", None), ("E", "Paid", None)]
+    claims = [(i, c, "ENC-1", payer, "99213", "10", status, None, "2024-01-05")
+              for i, (c, status, payer) in enumerate(rows)]
+    got = denials.resubmission_outcomes(spark.createDataFrame(claims, CLAIMS_RAW)).collect()
+    assert sorted(map(tuple, got)) == [("P", 2, 1, 50.0), ("Unknown", 1, 1, 100.0)]
+
+
+def test_reason_trend_compares_with_the_quarter_before(spark):
+    # Made-up visits: denials in two quarters in a row over a year's end, a quarter with paid
+    # claims alone, and a quarter that follows one without claims.
+    visits = [("2023-11-01", "Denied", "x"), ("2024-01-01", "Denied", "x"), ("2024-03-31", "Denied", "x"),
+              ("2024-04-01", "Paid", None), ("2024-07-01", "Denied", "x"), ("2025-01-01", "Denied", "x")]
+    claims = [(i, f"C-{i}", f"E-{i}", "P", "99213", "10", status, reason, day)
+              for i, (day, status, reason) in enumerate(visits)]
+    raw = {"claims_raw": spark.createDataFrame(claims, CLAIMS_RAW),
+           "encounters_raw": spark.createDataFrame(
+               [(f"E-{i}", "PT", "PRV", day, "I10", "d") for i, (day, _, _) in enumerate(visits)], ENCOUNTERS_RAW),
+           "providers_raw": spark.createDataFrame([("PRV", "A", "B")], PROVIDERS_RAW)}
+    got = {(r["year"], r["quarter"]): (r["denied_claims"], r["change_claims"], r["change_dollars"])
+           for r in denials.denial_reason_trend(build_model(raw)).collect()}
+    assert got == {(2023, 4): (1, None, None), (2024, 1): (2, 1, 10), (2024, 3): (1, 1, 10), (2025, 1): (1, None, None)}
+
+
 def test_ordered_reports_keep_their_order(spark, sf_small):
     months = [(r["year"], r["month"]) for r in jobs.monthly_denial_rate(spark, sf_small).collect()]
     assert months == sorted(months)
