@@ -160,16 +160,14 @@ class WordEncoder:
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words that follow a space in one go; each begins at the next token with a space.
+        """Encode words that follow a space some at a time; each begins at the next token with a space.
         Words with spaces before other white space or the end are encoded one by one."""
         spaced = [w for w in words if " " in w]
         self._known.update(zip(spaced, self._encode([" " + w for w in spaced])))
         words = [w for w in words if " " not in w]
-        for i in range(0, len(words), 4096):
-            some = words[i:i + 4096]
-            ids = self._encode([" " + " ".join(some)])[0]
-            cuts = np.append(4 * np.flatnonzero(self._after_space[np.frombuffer(ids, np.uint32)]), len(ids)).tolist()
-            self._known.update(zip(some, (ids[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
+        ids = b"".join(self._encode([" " + " ".join(words[i:i + 64]) for i in range(0, len(words), 64)]))
+        cuts = np.append(4 * np.flatnonzero(self._after_space[np.frombuffer(ids, np.uint32)]), len(ids)).tolist()
+        self._known.update(zip(words, (ids[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
