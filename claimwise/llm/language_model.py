@@ -3,8 +3,8 @@
 An n-gram that occurs about 2^(q-1) times is put into the filter with the levels 1 to q. A count
 is read by asking for level 1, 2, ... until one is missing, so the filter needs a few bits for
 each n-gram and no keys, and its rare false hits can only raise a count by a level. The filter
-goes to all workers as a broadcast; beyond MAX_BYTES the rarest n-grams are left out, so its size
-has a bound while the counts behind it cover the whole corpus.
+goes to all workers as a broadcast. It holds every counted n-gram, so it grows with the corpus:
+by BITS_PER_ENTRY for each n-gram and level.
 
 The exact add-one unigram score comes from the same counts: the most frequent words are
 broadcast, and a text's other words meet their counts in a join.
@@ -27,7 +27,6 @@ END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, and for wha
 SEGMENT_BITS = 1 << 17  # an n-gram's bits all lie in one segment
 BITS_PER_ENTRY = 12
 HASHES = 4
-MAX_BYTES = 1 << 26
 FREQUENT_WORDS = 1 << 19
 TOKENS_AT_ONCE = 1 << 18
 
@@ -117,23 +116,18 @@ class FrequencyFilter:
 
 def build_filter(counted: DataFrame) -> FrequencyFilter:
     """The filter over counted n-grams; each segment is filled by one task and is all that returns."""
-    level = F.floor(F.log2("n")) + 1
-    sizes = {r[0]: r[1] for r in counted.groupBy(level.alias("q")).agg((F.count("*") * F.first(level)).alias("k")).collect()}
-    lowest = min(sizes, default=1)
-    while sum(sizes.values()) * BITS_PER_ENTRY > 8 * MAX_BYTES:
-        del sizes[lowest]
-        lowest += 1
-    segments = max(1, -(-sum(sizes.values()) * BITS_PER_ENTRY // SEGMENT_BITS))
+    entries = counted.agg(F.coalesce(F.sum(F.floor(F.log2("n")) + 1), F.lit(0))).first()[0]
+    segments = max(1, -(-entries * BITS_PER_ENTRY // SEGMENT_BITS))
 
     def fill(key, rows):
         bits = FrequencyFilter.fill(rows["gram"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy())
         return pd.DataFrame({"segment": [key[0]], "bits": [bits.tobytes()]})
 
-    filled = (counted.where(level >= lowest).withColumn("segment", F.pmod("gram", F.lit(segments)).cast("int"))
+    filled = (counted.withColumn("segment", F.pmod("gram", F.lit(segments)).cast("int"))
               .select("segment", "gram", "n").groupBy("segment").applyInPandas(fill, "segment int, bits binary").toArrow())
     table = np.zeros((segments, SEGMENT_BITS // 8), np.uint8)
-    for s, b in zip(filled["segment"].to_pylist(), filled["bits"].to_pylist()):
-        table[s] = np.frombuffer(b, np.uint8)
+    for s, b in zip(filled["segment"], filled["bits"]):
+        table[s.as_py()] = np.frombuffer(b.as_buffer(), np.uint8)
     return FrequencyFilter(table)
 
 

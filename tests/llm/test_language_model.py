@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from claimwise.llm import language_model as lm
 
@@ -34,6 +35,13 @@ def test_filter_returns_counts_to_a_power_of_two():
     assert (got >= counts / 2).all() and np.mean(got <= counts * 1.5) > 0.9
 
 
+def test_filter_grows_with_the_ngrams(spark, monkeypatch):
+    monkeypatch.setattr(lm, "BITS_PER_ENTRY", 1 << 20)  # so that a few n-grams need a filter of 75 MB
+    counted = spark.range(600).select(F.xxhash64("id").alias("gram"), F.lit(1).cast("long").alias("n"))
+    grams = np.array([r.gram for r in counted.collect()]).view(np.uint64)
+    assert (lm.build_filter(counted).counts(grams) >= 1).all()
+
+
 def test_texts_like_the_corpus_score_higher(spark):
     docs = spark.createDataFrame([(i, "the cat sat on the mat and slept") for i in range(20)] + [(99, "the mat slept cat and on the sat")],
                                  "doc_id long, text string")
