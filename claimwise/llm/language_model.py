@@ -55,9 +55,7 @@ def _pieces(texts: list[bytes | None]):
 
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
-    """pair (whether it is a bigram), gram (its hash) and n over a table of one binary column.
-
-    Single bigrams are left out: most are noise, and they would be most of the filter."""
+    """pair (whether it is a bigram), gram (its hash) and n over a table of one binary column."""
     def scan(batches):
         for batch in batches:
             rows = batch.column(0).to_pylist()
@@ -70,7 +68,7 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
                         ["pair", "gram", "n"])
 
     return stored(texts.mapInArrow(scan, "pair boolean, gram long, n long").groupBy("pair", "gram")
-                  .agg(F.sum("n").alias("n")).where("n > 1 OR NOT pair"), "ngram-counts")
+                  .agg(F.sum("n").alias("n")), "ngram-counts")
 
 
 def _levels(n: np.ndarray) -> np.ndarray:
@@ -145,7 +143,7 @@ def score_texts(docs: DataFrame, learned: DataFrame, id_col: str = "doc_id", tex
     known = counted.where("NOT pair").select("gram", "n")
     total, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # how often a token's pair occurred elsewhere: the weight of pairs against single words
-    again = (counted.where("pair").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] + 1) / (total + 2)
+    again = (counted.where("pair AND n > 1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] + 1) / (total + 2)
     top, top_n = most_frequent(known, "gram", FREQUENT_WORDS)
     shared = spark.sparkContext.broadcast((build_filter(counted), top, top_n))
 

@@ -49,6 +49,12 @@ def test_texts_like_the_corpus_score_higher(spark):
     assert score[0] > score[99] + 1
 
 
+def test_pairs_seen_once_count(spark):
+    docs = spark.createDataFrame([(0, "a b"), (1, "c d"), (2, "a b"), (3, "a d")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in lm.score_texts(docs, docs.where("doc_id < 2")).collect()}
+    assert score[2] > score[3] + 0.2
+
+
 def test_odd_rows_and_nothing_to_learn_from(spark, odd_docs):
     assert lm.score_texts(odd_docs, odd_docs).count() == odd_docs.count()
     got = lm.score_texts(odd_docs, odd_docs.limit(0)).collect()
