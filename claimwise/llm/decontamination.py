@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.llm.files import stored
+from claimwise.llm.files import ROW, keyed_rows, stored
 from claimwise.llm.hashing import WORDS, runs
 
 WINDOW = 10  # words in a row that count as a shared passage
@@ -163,9 +163,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that share no passage with the benchmark, with their columns as they were."""
-    hit = find_contamination(docs, benchmark, id_col, text_col).where("n_hit > 0").select(id_col).distinct()
-    return docs.join(hit, id_col, "left_anti").select(docs.columns)
+    """The documents that share no passage with the benchmark, with their columns as they were.
+
+    Rows are judged one by one, so that id_col may hold nulls and repeats."""
+    rows = keyed_rows(docs)
+    hit = find_contamination(rows, benchmark, ROW, text_col).where("n_hit > 0").select(ROW)
+    return rows.join(hit, ROW, "left_anti").select(docs.columns)
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -12,9 +12,12 @@ from collections.abc import Callable
 import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimwise.session import run_dir
 
+ROW = "__row__"
+
 
 def locate(uri: str) -> tuple[pafs.FileSystem, str]:
     """The file system and the path on it of a URI or a local path, in Hadoop's spelling too."""
@@ -51,3 +54,9 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     folder = run_dir(rows.sparkSession, name)
     rows.write.parquet(folder)
     return rows.sparkSession.read.parquet(folder)
+
+
+def keyed_rows(rows: DataFrame) -> DataFrame:
+    """The rows stored with a number of their own in column ROW, by which each can be found again
+    whatever its other columns hold."""
+    return stored(rows.withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")

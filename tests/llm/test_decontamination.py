@@ -35,6 +35,12 @@ def test_shared_passages_match_brute_force(spark):
     assert {r.doc_id: (r.n_words, r.n_hit, r.items) for r in got.collect()} == {i: brute_force(t, items) for i, t in docs}
 
 
+def test_rows_without_an_id_are_dropped_too(spark):
+    docs = spark.createDataFrame([(None, "one two three four"), (None, "other"), (1, "one two three")], "doc_id long, text string")
+    items = spark.createDataFrame([("q", "two three")], "item_id string, text string")
+    assert [r.text for r in dc.drop_contaminated(docs, items).collect()] == ["other"]
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs):
     items = spark.createDataFrame([("q", "same text twice")], "item_id string, text string")
     clean = dc.drop_contaminated(odd_docs, items)
