@@ -9,7 +9,7 @@ A pair that agrees in MATCHES coordinates must meet in any COORDINATES - MATCHES
 so every document is posted under only so many, and it skips its most frequent values: the
 order of values by frequency is the same for all documents, which keeps the guarantee.
 
-Hot groups stay cheap. Equal sets are one node. Under each value, documents are first compared
+Hot groups stay cheap. Equal sets are one node, named by a hash of one of their rows. Under each value, documents are first compared
 with one of them only, a different one in each round; what a round links is one group from then
 on, and only documents of different groups are compared further. When a round links nothing new
 or ROUNDS are over, the documents of different groups that still meet are compared in pairs, but
@@ -21,14 +21,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimwise.llm.counts import most_frequent
-from claimwise.llm.files import stored
+from claimwise.llm.files import ROW, keyed_rows, stored
 from claimwise.llm.hashing import WORDS, mix, runs
 from claimwise.operators.components import connected_components
 
+SHINGLE_WORDS = 5
 SIMILARITY_PCT = 80
 COORDINATES = 96
 MATCHES = 58  # a pair with similarity 0.8 agrees in 77 on average; fewer than 58 has a chance of 7e-6
@@ -64,22 +65,25 @@ def sketch(items: np.ndarray) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: id, n (size of its set), key (equal for equal sets, null for empty ones), signature, sketch."""
+    """Per row, id and name: n (size of its set), key (equal for equal sets, null for empty ones), blank
+    (the text if its set is empty), signature, sketch."""
     def scan(batches):
         for batch in batches:
-            n, keys, signatures, sketches = [], [], [], []
-            for text in batch.column(1).to_pylist():
+            n, keys, blank, signatures, sketches = [], [], [], [], []
+            for text in batch.column(3).to_pylist():
                 s = shingles(text, size)
                 n.append(len(s))
                 keys.append(np.array([s.sum(), np.bitwise_xor.reduce(mix(s))], np.uint64).tobytes() if len(s) else None)
+                blank.append(None if len(s) else text)
                 signatures.append(signature(s).tobytes() if len(s) else None)
                 sketches.append(sketch(s))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary()),
-                 pa.array(sketches, pa.list_(pa.int64()))],
-                ["id", "n", "key", "signature", "sketch"])
+                [*batch.columns[:3], pa.array(n, pa.int64()), pa.array(keys, pa.binary()), pa.array(blank, pa.binary()),
+                 pa.array(signatures, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))],
+                ["row", "id", "name", "n", "key", "blank", "signature", "sketch"])
 
-    return docs.mapInArrow(scan, "id long, n long, key binary, signature binary, sketch array<long>")
+    return docs.select("row", "id", "name", "text").mapInArrow(
+        scan, "row long, id long, name long, n long, key binary, blank binary, signature binary, sketch array<long>")
 
 
 def _values(signatures: list[bytes]) -> np.ndarray:
@@ -169,7 +173,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, pct: int) -> DataFr
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], ["a", "b"])
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(docs.join(needed, "id", "left_semi"), "texts")
+    texts = stored(docs.join(needed, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text")), "texts")
     both = pairs.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b").select("a", "b", "ta", "tb")
     return stored(both.mapInArrow(scan, "a long, b long"), "links")
 
@@ -204,57 +208,88 @@ def _in_pairs(meeting: DataFrame, sketches: DataFrame, pct: int) -> DataFrame:
             .select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct())
 
 
-def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         shingle_words: int = 5, similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
-    """Per document: its id, n_shingles, component_id (the smallest id it is linked with, over any
-    number of links) and kept (it is that document).
-
-    Texts without words (null, empty, only white space) have no shingles and are linked with
-    nothing. Rows that repeat an id are one node and are linked with each other's duplicates; rows
-    without an id are never compared and keep a null component. Links are exact: similarity is
-    100 * intersection >= similarity_pct * union on whole texts, though a pair may be missed with
-    the small chance given for MATCHES. An empty table gives an empty result.
-    """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    sets = stored(_sets(rows, shingle_words), "shingle-sets")
-    some = sets.where("key IS NOT NULL AND id IS NOT NULL")
-    equal = some.groupBy("key").agg(F.min(F.struct("id", "n", "signature", "sketch")).alias("first"))
-    equal = stored(equal.select("key", "first.*"), "distinct-sets")
-    nodes = equal.select("id", "n", "signature", "sketch").dropDuplicates(["id"])
+def _linked_by_id(groups: DataFrame, some: DataFrame, of_set: DataFrame) -> DataFrame:
+    """The groups (g, first, component_id) with one component_id for those that share an id."""
+    key = F.xxhash64("key")
+    shared = stored(some.where("id IS NOT NULL").groupBy("id").agg(F.min(key).alias("low"), F.max(key).alias("high"))
+                    .where("low != high").select("id"), "ids-of-several-texts")
+    if shared.isEmpty():
+        return groups
+    meeting = stored(some.join(shared, "id").join(of_set, "key").select("id", "g").distinct(), "groups-by-id")
+    edges = meeting.join(meeting.groupBy("id").agg(F.min("g").alias("h")), "id")
+    joined = connected_components(edges, "g", "h").toDF("g", "h")
+    lowest = joined.join(groups, "g").groupBy("h").agg(F.min("component_id").alias("lowest"))
+    return (groups.join(joined.join(lowest, "h").select("g", "lowest"), "g", "left")
+            .select("g", "first", F.coalesce("lowest", "component_id").alias("component_id")))
+
+
+def _link(rows: DataFrame, size: int, pct: int) -> DataFrame:
+    """row, id, n, component_id and kept for rows of row, id, name and text."""
+    sets = stored(_sets(rows, size), "shingle-sets")
+    some = sets.where("key IS NOT NULL")
+    equal = some.groupBy("key").agg(F.min(F.struct("name", "n", "signature", "sketch")).alias("one"),
+                                    F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first"))
+    equal = stored(equal.select("key", "first", F.col("one.name").alias("id"), "one.n", "one.signature", "one.sketch"), "distinct-sets")
+    nodes = equal.select("id", "n", "signature", "sketch")
+    texts = rows.select(F.col("name").alias("id"), "text")
     posted = _postings(nodes)
 
     meeting = posted.withColumn("g", F.col("id"))  # g: the group that a node is in so far
     links = None
     for turn in range(ROUNDS):
-        new = _confirmed(stored(_with_one(meeting, nodes, turn, similarity_pct), "pairs"), rows, shingle_words, similarity_pct)
+        new = _confirmed(stored(_with_one(meeting, nodes, turn, pct), "pairs"), texts, size, pct)
         if links is not None and new.isEmpty():
             break
         links = new if links is None else links.unionByName(new)
         meeting = _still_open(posted if turn == 0 else meeting.drop("g"), connected_components(links, "a", "b"))
-    rest = _agreeing(_in_pairs(meeting, nodes.select("id", "sketch"), similarity_pct), nodes).select("a", "b")
-    rest = _confirmed(stored(rest, "pairs"), rows, shingle_words, similarity_pct)
+    rest = _agreeing(_in_pairs(meeting, nodes.select("id", "sketch"), pct), nodes).select("a", "b")
+    rest = _confirmed(stored(rest, "pairs"), texts, size, pct)
+
+    component = connected_components(links.unionByName(rest), "a", "b").toDF("id", "g")
+    of_set = stored(equal.select("key", "id", "first").join(component, "id", "left")
+                    .select("key", "first", F.coalesce("g", "id").alias("g")), "set-groups")
+    groups = of_set.groupBy("g").agg(F.min("first").alias("first")).select(
+        "g", F.col("first.row").alias("first"), F.col("first.id").alias("component_id"))
+    of_set = of_set.select("key", "g")
+    linked = some.select("row", "id", "n", "key").join(
+        of_set.join(_linked_by_id(groups, some.select("id", "key"), of_set), "g"), "key")
+    same = Window.partitionBy("id", "blank", F.when(F.col("id").isNull(), F.col("row"))).orderBy("row")
+    alone = sets.where("key IS NULL").select("row", "id", "n", F.col("id").alias("component_id"),
+                                             (F.row_number().over(same) == 1).alias("kept"))
+    return linked.select("row", "id", "n", "component_id", (F.col("row") == F.col("first")).alias("kept")).unionByName(alone)
+
+
+def _rows(docs: DataFrame, row: Column, id_col: str, text_col: str) -> DataFrame:
+    """row, id, name and text. The name is a hash of id and text: texts can be found again by it in
+    another read of the table, where rows may be numbered differently."""
+    rows = docs.select(row.alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    return rows.withColumn("name", F.xxhash64("id", "text").bitwiseAND(F.lit((1 << 63) - 1)))
 
-    component = connected_components(links.unionByName(rest), "a", "b").toDF("id", "component")
-    of_set = equal.join(component, "id", "left").select("key", F.coalesce("component", "id").alias("component_id"))
-    linked = some.join(of_set, "key").select("id", "n", "component_id")
-    alone = sets.where("key IS NULL OR id IS NULL").select("id", "n", F.col("id").alias("component_id"))
-    return linked.unionByName(alone).select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id",
-        F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
+def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         shingle_words: int = SHINGLE_WORDS, similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
+    """Per document: its id, n_shingles, component_id (the smallest id it is linked with, over any
+    number of links) and kept (it is the one row that stays of its near duplicates: the one with
+    the smallest id, or any if none has an id).
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id, as it was.
-
-    Of rows that repeat both an id and its text one stays; rows without an id all stay.
+    Texts without words (null, empty, only white space) have no shingles and are linked with
+    nothing; of rows that repeat such a text under one id one is kept. Rows that repeat an id with
+    different texts share a component_id with each other's duplicates, but each text is kept
+    unless it has a near duplicate itself. Rows without an id are compared like all others; the
+    component_id is null where no linked row has an id. Links are exact: similarity is
+    100 * intersection >= similarity_pct * union on whole texts, though a pair may be missed with
+    the small chance given for MATCHES. An empty table gives an empty result.
     """
-    copies = link_near_duplicates(docs, id_col, text_col).where("NOT kept").select(id_col)
-    kept = docs.join(copies, id_col, "left_anti").select(docs.columns)
-    repeated = stored(docs.groupBy(id_col).count().where("count > 1").select(id_col), "repeated-ids")
-    if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, id_col, "left_anti").select(docs.columns).unionByName(
-        kept.join(repeated, id_col, "left_semi").select(docs.columns).dropDuplicates([id_col, text_col]))
+    rows = _rows(docs, F.monotonically_increasing_id(), id_col, text_col)
+    return _link(rows, shingle_words, similarity_pct).select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id", "kept")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that link_near_duplicates keeps, with their columns as they were."""
+    keyed = keyed_rows(docs)
+    copies = _link(_rows(keyed, F.col(ROW), id_col, text_col), SHINGLE_WORDS, SIMILARITY_PCT).where("NOT kept")
+    return keyed.join(copies.select(F.col("row").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

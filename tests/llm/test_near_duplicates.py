@@ -44,6 +44,18 @@ def test_groups_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == brute_force(rows, 4, 80)
 
 
+def test_rows_with_one_id_or_none(spark):
+    """Texts made up for the test: two under one id, each with a near copy, and copies without an id."""
+    a, b, c = ([f"{x}{i}" for i in range(100)] for x in "abc")
+    near = lambda words: " ".join(words[:-1] + ["other"])
+    rows = [(5, " ".join(a)), (5, " ".join(b)), (3, near(a)), (9, near(b)), (None, " ".join(c)), (None, near(c)), (None, near(b))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = nd.link_near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 0), (0, 3), (3, 3), (5, 3), (5, 3), (9, 3)]
+    kept = [tuple(r) for r in nd.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 3 and {rows[1], rows[2]} < set(kept) and {rows[4], rows[5]} & set(kept)
+
+
 def test_odd_rows_and_empty_table(spark, odd_docs):
     got = nd.link_near_duplicates(odd_docs).collect()
     assert len(got) == odd_docs.count()
