@@ -222,7 +222,8 @@ def extract_sources(spark: SparkSession, root: str) -> DataFrame:
 def refresh_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows read, duplicates removed and rows built per star table, in one job."""
     raw = read_raw_tables(spark, root)
-    return pipeline.audit_table(raw, build_model(raw))
+    clean = pipeline.store_clean_claims(spark, raw["claims_raw"], run_dir(spark, "audit"))
+    return pipeline.audit_table(raw, build_model(raw, clean))
 
 
 def warehouse_full_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -102,14 +102,15 @@ def fact_claims(clean: DataFrame, encounters_raw: DataFrame, payers: DataFrame)
 STAR_TABLES = ("fact_claims", "dim_provider", "dim_payer", "dim_diagnosis", "dim_date")
 
 
-def build_model(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def build_model(raw: dict[str, DataFrame], clean: DataFrame | None = None) -> dict[str, DataFrame]:
     """The five star tables plus clean_claims, claim_lines and fact_lines, lazily.
 
     claim_lines are the fact's rows keyed by payer text instead of payer_key; reports
     start from them, so they need neither the payer dimension nor its join.
-    fact_lines is the fact before its final projection.
+    fact_lines is the fact before its final projection. `clean` may hold the clean claims
+    as a stored table, so that a job which builds several tables cleans them once.
     """
-    clean = clean_claims(raw["claims_raw"])
+    clean = clean_claims(raw["claims_raw"]) if clean is None else clean
     payers = dim_payer(clean)
     lines = claim_lines(clean, raw["encounters_raw"]).join(payers, "payer", "inner")
     return {

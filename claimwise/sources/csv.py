@@ -1,29 +1,26 @@
 """CSV extracts: reading delivered files in file order, and writing extracts and exports.
 
-Every column of a delivered extract is read as text under a declared schema. Spark
-checks each file's header against the schema (enforceSchema off), so a reordered or
-renamed column fails the read instead of shifting values. Values are not trimmed, and the missing-value tokens
-of the extracts become null.
+Every column of a delivered extract is read as text under a declared schema, and each file's
+header must name its columns. Values are not trimmed, and the missing-value tokens of the
+extracts become null.
+
+Large files are split between tasks, though a quoted value may hold line breaks. A line with an
+odd number of quotes opens or closes such a value, so these lines come in pairs, and the lines
+from one to the other are one record. One pass finds the blocks of the files, how many lines each
+has and which of them are odd; that small table gives every line its position in the extract.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from claimwise.functions import null_if_missing
+from claimwise.session import run_dir
 
-# Rows of one file per value of the file rank; a file holds fewer rows than this.
-ROWS_PER_FILE = 1 << 33
-_SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:/+"
-
-READ_OPTIONS = {
-    "header": "true",
+PARSE_OPTIONS = {
     "escape": '"',
-    "enforceSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
@@ -41,47 +38,68 @@ WRITE_OPTIONS = {
 }
 
 
-def _bare_path(uri: str) -> str:
-    return re.sub(_SCHEME, "/", uri)
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all files, each with its file, its block and a number that grows within the block."""
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), "value",
+    )
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """One stored row per block: its first line's number, the lines before it in the extract (files
+    in path order), and the numbers of its lines with an odd number of quotes."""
+    odd = (F.length("value") - F.length(F.translate("value", '"', ""))) % 2 == 1
+    found = lines.groupBy("file", "block").agg(
+        F.min("at").alias("first"), F.count(F.lit(1)).alias("n"), F.collect_list(F.when(odd, F.col("at"))).alias("odd"))
+    before = F.sum("n").over(Window.orderBy("file", "block")) - F.col("n")
+    path = run_dir(lines.sparkSession, "csv-blocks")
+    found.withColumn("before", before).drop("n").write.parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
 
+def _long_records(blocks: DataFrame) -> DataFrame:
+    """(line, start) for every line of a record with line breaks, start being the record's first line."""
+    line = F.col("before") + F.col("at") - F.col("first")
+    in_file = Window.partitionBy("file").orderBy("line")
+    odd = blocks.select("file", "before", "first", F.explode("odd").alias("at")).select("file", line.alias("line"))
+    pairs = odd.select("file", "line", F.row_number().over(in_file).alias("n"), F.lead("line").over(in_file).alias("end")).where("n % 2 = 1")
+    unclosed = F.raise_error(F.concat(F.lit("a quoted value is never closed in "), "file")).cast("long")
+    return pairs.select(F.explode(F.sequence("line", F.coalesce("end", unclosed))).alias("line"), F.col("line").alias("start"))
 
-def read_csv_extract(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    order_col: str | None = "source_order",
-    multi_line: bool = True,
-) -> DataFrame:
+
+def _record_text(value: Column) -> Column:
+    """A record without its line end. Where that is CR and LF, so is a line feed within a quoted value."""
+    body = F.replace(value.substr(F.lit(1), F.length(value) - 1), F.lit("\r\n"), F.lit("\n"))
+    return F.when(value.endswith("\r"), body).otherwise(value)
+
+
+def read_csv_extract(spark: SparkSession, path: str, schema: StructType,
+                     order_col: str | None = "source_order") -> DataFrame:
     """Read CSV files with a header under an all-text schema, in file order.
 
-    `order_col` (bigint) increases strictly with position: files in path order, then
-    lines within a file. With `multi_line` (needed when quoted values hold line
-    breaks) each file is read by one task, so parallelism comes from the number of
-    files; the extract should be delivered as many files. Without it, large files are
-    split, and the order column is not added.
+    `order_col` (bigint) increases strictly with position: files in path order, then lines within
+    a file. It does not depend on how the files are split. Blank lines are skipped.
     """
-    reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower())
-    df = reader.schema(schema).csv(path)
-    cleaned = [null_if_missing(f.name).alias(f.name) for f in schema.fields]
-    if order_col is None:
-        return df.select(*cleaned)
-    if not multi_line:
-        raise ValueError("file order needs multi_line=True, where a file is one task")
-    files = sorted({_bare_path(p) for p in df.inputFiles()})
-    ranks = spark.createDataFrame(
-        [(p, i) for i, p in enumerate(files)],
-        StructType([StructField("_file", StringType()), StructField("_file_rank", LongType())]),
-    )
-    located = df.select(
-        *cleaned,
-        F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, "/").alias("_file"),
-        (F.monotonically_increasing_id() % ROWS_PER_FILE).alias("_line"),
-    )
-    # One row per input file: a broadcast of the file listing, sized like the listing.
-    return located.join(F.broadcast(ranks), "_file").select(
-        (F.col("_file_rank") * ROWS_PER_FILE + F.col("_line")).alias(order_col),
-        *schema.fieldNames(),
+    lines = _lines(spark, path)
+    blocks = _blocks(lines)
+    header = F.translate("value", '"\r\ufeff', "")
+    differs = F.raise_error(F.concat(F.lit("unexpected header in "), "file", F.lit(": "), header)).cast("boolean")
+    is_header = (F.col("block") == 0) & (F.col("at") == F.col("first"))
+    data = (
+        lines.join(blocks.drop("odd"), ["file", "block"])
+        .where(F.when(is_header, F.when(header == ",".join(schema.fieldNames()), F.lit(False)).otherwise(differs)).otherwise(F.lit(True)))
+        .select((F.col("before") + F.col("at") - F.col("first")).alias("line"), "value")
     )
+    long = _long_records(blocks)
+    parts = F.array_sort(F.collect_list(F.struct("line", "value")))
+    joined = data.join(long, "line").groupBy("start").agg(F.array_join(parts["value"], "\n").alias("value"))
+    records = data.join(long, "line", "left_anti").unionByName(joined.withColumnRenamed("start", "line"))
+    fields = ", ".join(f"`{name}` string" for name in schema.fieldNames())
+    parsed = (records.select("line", _record_text(F.col("value")).alias("value")).where("value != ''")
+              .select("line", F.from_csv("value", fields, PARSE_OPTIONS).alias("record")))
+    values = [null_if_missing(F.col("record")[name]).alias(name) for name in schema.fieldNames()]
+    return parsed.select(*([F.col("line").alias(order_col)] if order_col else []), *values)
 
 
 def write_csv(df: DataFrame, path: str, line_sep: str = "\n") -> None:
@@ -105,5 +123,3 @@ def write_ordered_csv(df: DataFrame, path: str, order_col: str, line_sep: str =
     if drop_order:
         ordered = ordered.drop(order_col)
     write_csv(ordered, path, line_sep)
-
-

@@ -7,6 +7,7 @@ as CSV for analysts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -37,6 +38,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_parquet_table(spark, table_path(root, name), STAR_SCHEMAS[name], name)
 
 
+def keep_previous(spark: SparkSession, root: str, name: str, folder: str) -> None:
+    """Copy a stored table, if there is one, to `<root>/<folder>` before it is replaced."""
+    try:
+        stored = read_table(spark, root, name)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        store_table(stored, table_path(root, folder), name)
+
+
 def open_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """All five stored tables, each also registered as a temporary view of its name."""
     tables = {name: read_table(spark, root, name) for name in STAR_SCHEMAS}

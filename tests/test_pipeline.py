@@ -10,9 +10,10 @@ from collections import Counter
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimwise.plans import pipeline, synth
-from claimwise.plans.star import build_star
+from claimwise.plans.star import build_model, build_star
 from claimwise.schemas import CLAIMS_RAW, CLAIMS_TEXT, ENCOUNTERS_RAW, PROVIDERS_RAW
 from claimwise.sources import warehouse
 from claimwise.sources.csv import read_csv_extract, write_csv
@@ -71,6 +72,63 @@ def test_csv_header_must_match(spark, raw, tmp_path):
         read_csv_extract(spark, path, CLAIMS_TEXT).collect()
 
 
+# Made-up values with everything that needs quoting, of very different lengths.
+TEXTS = ["plain", "a,b", 'say "hi"', '"', '""', "two\nlines", "\n\n", "cr\rhere", "crlf\r\nhere", " padded ", "\t", "é☃", '"\n"\n,"', "x" * 300]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("split", [64, 1000, 1 << 27])
+def test_split_files_keep_values_and_order(spark, tmp_path, line_end, split):
+    values = [(i, TEXTS[i % len(TEXTS)], TEXTS[i * 5 % 13], f"r{i}") for i in range(400)]
+    df = spark.createDataFrame(values, "i int, a string, b string, c string")
+    write_csv(df.repartitionByRange(3, "i").sortWithinPartitions("i").drop("i"), str(tmp_path / "x"), line_end)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        back = read_csv_extract(spark, str(tmp_path / "x"), df.drop("i").schema, "at").orderBy("at").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [tuple(r)[1:] for r in back] == [v[1:] for v in values]
+    assert len({r["at"] for r in back}) == len(values)
+
+
+def test_unclosed_quote_fails(spark, tmp_path):
+    (tmp_path / "x.csv").write_text('a,b\n1,"2\n3,4\n')
+    with pytest.raises(Exception, match="never closed"):
+        read_csv_extract(spark, str(tmp_path / "x.csv"), StructType.fromDDL("a string, b string")).collect()
+
+
+def test_refresh_from_csv_equals_refresh_from_tables(spark, raw, tmp_path):
+    pipeline.write_extracts(raw, str(tmp_path / "csv"))
+    audit = pipeline.refresh_from_csv(spark, str(tmp_path / "csv"), str(tmp_path / "wh"), str(tmp_path / "out"))
+    star = build_star(raw)
+    for name in star:
+        assert rows(warehouse.read_table(spark, str(tmp_path / "wh"), name)) == rows(star[name])
+    assert rows(audit) == rows(pipeline.audit_table(raw, build_model(raw)))
+
+
+@pytest.mark.parametrize("cut", ["2000-01-01", "2024-01-20", "2024-02-01", "2030-01-01"])
+def test_later_encounters_bring_their_claims(spark, raw, tmp_path, cut):
+    root, visits = str(tmp_path / "wh"), raw["encounters_raw"].unionByName(raw["encounters_raw"].limit(1))
+    pipeline.full_refresh(spark, {**raw, "encounters_raw": visits.where(F.col("visit_date") < cut)}, root)
+    pipeline.merge_encounters(spark, root, visits.where(F.col("visit_date") >= cut))
+    star = build_star({**raw, "encounters_raw": visits})
+    for name in star:
+        assert rows(warehouse.read_table(spark, root, name)) == rows(star[name])
+
+
+def test_payer_keys_that_a_refresh_changes(spark, raw, tmp_path):
+    root = str(tmp_path / "wh")
+    pipeline.full_refresh(spark, raw, root)
+    pipeline.full_refresh(spark, raw, root)
+    assert pipeline.changed_payer_keys(spark, root).count() == 0
+    before = {r["payer"]: r["payer_key"] for r in warehouse.read_table(spark, root, "dim_payer").collect()}
+    turned = raw["claims_raw"].withColumn("ingest_seq", 1000 - F.col("ingest_seq"))
+    pipeline.full_refresh(spark, {**raw, "claims_raw": turned}, root)
+    after = {r["payer"]: r["payer_key"] for r in warehouse.read_table(spark, root, "dim_payer").collect()}
+    assert set(after) == set(before)
+    assert rows(pipeline.changed_payer_keys(spark, root)) == Counter((p, before[p], after[p]) for p in after if before[p] != after[p])
+
+
 def test_export_layout(spark, raw, tmp_path):
     star = build_star(raw)
     warehouse.export_csv(star, str(tmp_path))
@@ -197,6 +255,6 @@ def test_generated_extracts_run_through_the_refresh(spark, tmp_path):
     back = pipeline.read_extracts(spark, root)
     assert back["claims_raw"].count() == 305
     audit = {r["table_name"]: r["n_rows"]
-             for r in pipeline.audit_table(extracts, build_star(extracts)).collect()}
+             for r in pipeline.audit_table(extracts, build_model(extracts)).collect()}
     assert audit["duplicates_removed"] == 5 and audit["fact_claims"] == 300
     assert os.path.isdir(os.path.join(root, "claims_raw"))
