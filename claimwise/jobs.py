@@ -7,14 +7,17 @@ any of them by name.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.plans import denials, kpis, networks, peers, pipeline, quality, reports, risk, synth, trends
+from claimwise.plans import denials, history, integrity, kpis, networks, peers, pipeline, quality, reports, risk, synth, trends
 from claimwise.plans.star import build_model, build_star
+from claimwise.schemas import PROVIDER_LISTINGS
 from claimwise.session import run_dir, shared_dir
 from claimwise.sources import warehouse
-from claimwise.sources.tables import read_raw_tables
+from claimwise.sources.tables import read_parquet_table, read_raw_tables
 
 
 def model(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -375,3 +378,37 @@ def provider_peer_groups(spark: SparkSession, root: str) -> DataFrame:
     """Providers clustered by procedure and diagnosis mix, with billing against peers."""
     shared_dir(spark)
     return peers.provider_peer_groups(model(spark, root))
+
+
+def claim_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store every version of every claim beside the warehouse; return them as stored."""
+    target = f"{run_dir(spark, 'warehouse')}/claim_versions"
+    history.claim_versions(read_raw_tables(spark, root)["claims_raw"]).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def deidentified_claims(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """The fact with keyed tokens for patients and claims. Without a secret of the caller's, a new one
+    is drawn, and the tokens can't be linked to those of any other release."""
+    return history.deidentified_claims(model(spark, root)["claim_lines"], secret or secrets.token_hex(32))
+
+
+def fact_dimension_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """What joining the fact to each dimension loses or repeats."""
+    return integrity.fact_dimension_integrity(model(spark, root))
+
+
+def double_billed_services(spark: SparkSession, root: str) -> DataFrame:
+    """Services billed under more than one claim id."""
+    return integrity.double_billed_services(model(spark, root))
+
+
+def provider_specialty_resolved_billing(spark: SparkSession, root: str) -> DataFrame:
+    """Specialty billing with each provider counted once, next to the report's own figures."""
+    listings = read_parquet_table(spark, f"{root}/provider_listings.parquet", PROVIDER_LISTINGS, "provider_listings")
+    return integrity.specialty_billing_resolved(model(spark, root), listings)
+
+
+def denial_rate_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Each payer's part in the change of the monthly denial rate."""
+    return denials.denial_rate_change_drivers(model(spark, root))

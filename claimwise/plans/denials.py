@@ -97,3 +97,52 @@ SELECT payer, COUNT(*) AS resubmitted_claims, CAST(SUM(paid) AS BIGINT) AS paid_
   {rate_sql('SUM(paid)', 'COUNT(*)')} AS paid_pct
 FROM outcomes GROUP BY payer
 """
+
+
+def denial_rate_change_drivers(model: Model) -> DataFrame:
+    """What moved each month's denial rate: payers that denied more (rate effect) and payers that
+    changed their share of the claims (mix effect), in percentage points.
+
+    The effects of a month's payers add up to the rate's change since the month before. Each payer's
+    month is counted once for itself and once for the month after it, so one aggregation brings both
+    together, also where a payer has claims in one of them only.
+    """
+    month = F.expr("date_key div 10000 * 12 + date_key div 100 % 100 - 1")  # months since year 0
+    measured = fact_measures(model["claim_lines"].withColumn("m", month), ["m", "payer"])
+
+    def pairs(rows: DataFrame, *keys: str) -> DataFrame:
+        """Each month's counts (n1, d1) with those of the month before (n0, d0)."""
+        sides = F.array(F.struct(F.col("m"), F.lit(1).alias("side")), F.struct((F.col("m") + 1).alias("m"), F.lit(0).alias("side")))
+        both = rows.select(*keys, "n", "denied", F.explode(sides).alias("at"))
+        return both.groupBy("at.m", *keys).agg(*(
+            F.coalesce(F.sum(F.when(F.col("at.side") == side, F.col(c))), F.lit(0)).alias(f"{c[0]}{side}")
+            for c in ("n", "denied") for side in (0, 1)))
+
+    totals = pairs(measured.groupBy("m").agg(F.sum("n").alias("n"), F.sum("denied").alias("denied"))).where("n0 > 0 AND n1 > 0")
+    totals = totals.select("m", F.col("n0").alias("all0"), F.col("n1").alias("all1"), F.expr("d0 / n0").alias("t0"), F.expr("d1 / n1").alias("t1"))
+    rows = pairs(measured, "payer").join(totals, "m").selectExpr(
+        "m", "payer", "n0 / all0 AS s0", "n1 / all1 AS s1", "try_divide(d0, n0) AS q0", "try_divide(d1, n1) AS q1", "t0", "t1",
+    ).withColumns({"r0": F.coalesce("q0", "q1"), "r1": F.coalesce("q1", "q0")})
+    return rows.selectExpr(
+        "CAST(m div 12 AS INT) AS year", "CAST(m % 12 + 1 AS INT) AS month", "payer",
+        "100 * (r1 - r0) * (s1 + s0) / 2 AS rate_effect_pts", "100 * (s1 - s0) * (r1 + r0 - t1 - t0) / 2 AS mix_effect_pts")
+
+
+DENIAL_RATE_CHANGE_DRIVERS_SQL = STAR_TABLES_SQL + """, payers AS (
+  SELECT d.year * 12 + d.month - 1 AS m, p.payer, COUNT(*) AS n, SUM(f.is_denied) AS denied
+  FROM fact_claims f JOIN dim_date d USING (date_key) JOIN dim_payer p USING (payer_key) GROUP BY ALL
+), months AS (SELECT m, SUM(n) AS n, SUM(denied) / SUM(n) AS rate FROM payers GROUP BY m),
+moves AS (
+  SELECT b.m, b.n AS n1, a.n AS n0, b.rate AS R1, a.rate AS R0 FROM months b JOIN months a ON a.m = b.m - 1
+), joined AS (
+  SELECT v.m, p.payer, v.R1 AS t1, v.R0 AS t0,
+    COALESCE(x.n, 0) / v.n1 AS s1, COALESCE(y.n, 0) / v.n0 AS s0,
+    COALESCE(x.denied / x.n, y.denied / y.n) AS r1, COALESCE(y.denied / y.n, x.denied / x.n) AS r0
+  FROM moves v JOIN (SELECT DISTINCT payer FROM payers) p ON TRUE
+  LEFT JOIN payers x ON x.m = v.m AND x.payer = p.payer LEFT JOIN payers y ON y.m = v.m - 1 AND y.payer = p.payer
+  WHERE x.n IS NOT NULL OR y.n IS NOT NULL
+)
+SELECT CAST(m // 12 AS INTEGER) AS year, CAST(m % 12 + 1 AS INTEGER) AS month, payer,
+  100 * (r1 - r0) * (s1 + s0) / 2 AS rate_effect_pts, 100 * (s1 - s0) * (r1 + r0 - t1 - t0) / 2 AS mix_effect_pts
+FROM joined
+"""

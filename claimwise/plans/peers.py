@@ -2,7 +2,7 @@
 billing is compared with providers who do similar work rather than with everyone.
 
 A provider's mix is the share of its claim lines per procedure code and per diagnosis
-category (the first three characters of the diagnosis code). The counts are added up
+code (trimmed, in upper case). The counts are added up
 per provider and term before anything is gathered, so one provider with a huge share
 of the claims still carries only one count per distinct term. The mixes are clustered
 with Spark ML k-means; each provider's billed amount per claim line is then set against
@@ -12,7 +12,7 @@ the approximate median of its peer group.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,15 +24,15 @@ DEFAULT_GROUPS = 8
 
 def mix_terms(lines: DataFrame) -> DataFrame:
     """(provider_key, term, lines): claim lines per provider and procedure code or
-    diagnosis category. Missing codes are a term of their own."""
+    diagnosis code. Missing codes are a term of their own."""
     procedure = F.concat(F.lit("cpt:"), F.coalesce(F.col("cpt_code"), F.lit("?")))
-    diagnosis = F.concat(F.lit("dx:"), F.coalesce(F.upper(F.substring(F.trim("diagnosis_code"), 1, 3)), F.lit("?")))
+    diagnosis = F.concat(F.lit("dx:"), F.coalesce(F.upper(F.trim("diagnosis_code")), F.lit("?")))
     terms = lines.select("provider_key", F.explode(F.array(procedure, diagnosis)).alias("term"))
     return terms.groupBy("provider_key", "term").agg(F.count("*").alias("lines"))
 
 
 def mix_vectors(terms: DataFrame) -> DataFrame:
-    """(provider_key, features): each provider's term shares as one vector.
+    """(provider_key, features): each provider's term shares as one sparse vector.
 
     Terms are numbered by a string index (one entry per distinct code, not per claim);
     the per-provider list holds at most one entry per term.
@@ -48,7 +48,9 @@ def mix_vectors(terms: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.lit(width - 1)),
         lambda i: F.coalesce(F.element_at("counts", i), F.lit(0)).cast("double") / F.col("total"),
     )
-    return per_provider.select("provider_key", array_to_vector(shares).alias("features"))
+    dense = per_provider.select("provider_key", array_to_vector(shares).alias("shares"))
+    # The assembler leaves out zeros, which most shares are.
+    return VectorAssembler(inputCols=["shares"], outputCol="features").transform(dense).select("provider_key", "features")
 
 
 def provider_peer_groups(model: Model, groups: int = DEFAULT_GROUPS, seed: int = 7) -> DataFrame:

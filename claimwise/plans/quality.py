@@ -20,6 +20,7 @@ from claimwise.functions.text import WHITESPACE_CLASS, strip_unicode
 from claimwise.operators import null_safe_anti_join
 from claimwise.plans.cleaning import UNKNOWN_PAYER, dedupe_claims
 from claimwise.plans.measures import fact_measures
+from claimwise.plans.payers import expand_abbreviations
 from claimwise.plans.star_sql import STAR_TABLES_SQL, missing_sql, present_sql, status_sql
 from claimwise.schemas import CLAIM_COLUMNS
 
@@ -477,15 +478,18 @@ def payer_name_matching(model: Model) -> DataFrame:
     """Map every payer spelling to one canonical plan name.
 
     Spellings that agree after lower-casing, trimming and collapsing white space are
-    one plan; its canonical name is the spelling with the most clean claims (ties: the
-    one seen first). The work runs on the payer dimension and per-payer claim counts,
-    one row per spelling, never on claim rows. Abbreviations are not expanded.
+    one plan, and so are abbreviations that can stand for one plan only. The canonical
+    name is the plan's unabbreviated spelling with the most clean claims (ties: the one
+    seen first). The work runs on the payer dimension and per-payer claim counts, one
+    row per spelling, never on claim rows.
     """
     claims = model["clean_claims"].groupBy("payer").agg(F.count(F.lit(1)).alias("claims"))
     payers = model["dim_payer"].join(claims, "payer").withColumn(
         "normalized_payer", normalized_name("payer")
     )
-    best = Window.partitionBy("normalized_payer").orderBy(F.desc("claims"), "payer_key")
+    full = expand_abbreviations(payers, "normalized_payer").withColumnRenamed("short", "normalized_payer")
+    payers = payers.join(full, "normalized_payer", "left").withColumn("full", F.coalesce("full", "normalized_payer"))
+    best = Window.partitionBy("full").orderBy(F.col("normalized_payer") != F.col("full"), F.desc("claims"), "payer_key")
     return payers.select(
         "payer", "payer_key", "normalized_payer",
         F.first("payer").over(best).alias("canonical_payer"),

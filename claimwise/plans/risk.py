@@ -43,7 +43,7 @@ def claim_features(model: Model) -> DataFrame:
         "claim_id", "date_key", "is_denied", *CATEGORIES[:3], "specialty",
         F.log1p(F.greatest(amount, F.lit(0.0))).alias("log_amount"),
         (amount < 0).cast("double").alias("negative_amount"),
-        F.coalesce(F.greatest(lag, F.lit(-30)).cast("double"), F.lit(0.0)).alias("lag_days"),
+        F.coalesce(lag.cast("double"), F.lit(0.0)).alias("lag_days"),
         lag.isNull().cast("double").alias("lag_unknown"),
     )
 

@@ -18,6 +18,7 @@ from claimwise.operators import top_k_per_group
 from claimwise.plans.kpis import monthly_denial_rate
 from claimwise.plans.measures import fact_measures, rate, regroup
 from claimwise.plans.star_sql import STAR_TABLES_SQL, present_sql, rate_sql
+from claimwise.session import stored
 
 Model = dict[str, DataFrame]
 
@@ -420,12 +421,13 @@ def billed_amount_anomalies(model: Model, z: float = ANOMALY_Z, prior: float = P
     logarithm; it is far from any positive price and is flagged where the procedure has one.
 
     Medians are merged quantile sketches, so a group with a third of all claims is never sorted
-    in one task; the tables of groups are joined back to the claim lines.
+    in one task; the tables of groups are joined back to the claim lines. Each step needs the lines
+    twice, so they are stored after every one.
     """
     amount = F.when(F.col("billed_amount") > 0, F.ln(F.col("billed_amount").cast("double")))
-    lines = model["claim_lines"].where(F.col("cpt_code").isNotNull()).select(
+    lines = stored(model["claim_lines"].where(F.col("cpt_code").isNotNull()).select(
         "claim_id", "payer", F.coalesce("provider_key", F.lit("")).alias("_provider"), "provider_key",
-        "cpt_code", "billed_amount", amount.alias("_amount"))
+        "cpt_code", "billed_amount", amount.alias("_amount")), "priced-lines")
 
     def median(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
         return rows.groupBy(*keys).agg(F.percentile_approx(value, 0.5, QUANTILE_ACCURACY).alias(name),
@@ -437,8 +439,8 @@ def billed_amount_anomalies(model: Model, z: float = ANOMALY_Z, prior: float = P
         rest = judged.withColumn("_rest", F.col("_amount") - F.col("_expected"))
         shift = median(rest, ["cpt_code", key], "_rest", "_shift")
         moved = F.col("_shift_n") / (F.col("_shift_n") + prior) * F.coalesce("_shift", F.lit(0.0))
-        judged = judged.join(shift, ["cpt_code", key]).withColumn(
-            "_expected", F.col("_expected") + moved).drop("_shift", "_shift_n")
+        judged = stored(judged.join(shift, ["cpt_code", key]).withColumn(
+            "_expected", F.col("_expected") + moved).drop("_shift", "_shift_n"), "judged-lines")
     judged = judged.withColumn("_far", F.abs(F.col("_amount") - F.col("_expected")))
     spread = judged.groupBy("cpt_code").agg(F.percentile_approx("_far", 0.8, QUANTILE_ACCURACY).alias("_spread"))
     usual_distance = F.greatest(F.col("_spread") / 1.2816, F.lit(math.log1p(LEAST_SPREAD)))

@@ -25,6 +25,7 @@ CLAIMS_RAW = StructType([StructField("ingest_seq", LongType(), False), *_text(*C
 CLAIMS_TEXT = StructType(_text(*CLAIM_COLUMNS))
 ENCOUNTERS_RAW = StructType(_text(*ENCOUNTER_COLUMNS))
 PROVIDERS_RAW = StructType(_text(*PROVIDER_COLUMNS))
+PROVIDER_LISTINGS = StructType([StructField("listing_seq", LongType(), False), *_text(*PROVIDER_COLUMNS)])
 
 RAW_SCHEMAS = {
     "claims_raw": CLAIMS_RAW,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimwise.functions import null_if_missing
-from claimwise.session import run_dir
+from claimwise.session import stored
 
 PARSE_OPTIONS = {
     "escape": '"',
@@ -53,9 +53,7 @@ def _blocks(lines: DataFrame) -> DataFrame:
     found = lines.groupBy("file", "block").agg(
         F.min("at").alias("first"), F.count(F.lit(1)).alias("n"), F.collect_list(F.when(odd, F.col("at"))).alias("odd"))
     before = F.sum("n").over(Window.orderBy("file", "block")) - F.col("n")
-    path = run_dir(lines.sparkSession, "csv-blocks")
-    found.withColumn("before", before).drop("n").write.parquet(path)
-    return lines.sparkSession.read.parquet(path)
+    return stored(found.withColumn("before", before).drop("n"), "csv-blocks")
 
 
 def _long_records(blocks: DataFrame) -> DataFrame:

@@ -1,21 +1,20 @@
 """Continuous claims ingestion with Structured Streaming.
 
-The claims feed is read as a stream; every micro-batch is cleaned, deduplicated
-against every claim id seen in earlier batches, joined to the (static) encounters and
-stored. Each batch writes its own partition `batch=<id>` of five state tables under
-the warehouse root:
+The claims feed is read as a stream. Its state keeps the first row of every claim id, so a claim
+that is sent again in a later batch is known without reading what is stored; each batch touches
+only the ids that it holds. New claims are cleaned, joined to the (static) encounters and stored.
+Each batch writes its own partition `batch=<id>` of these tables under the warehouse root:
 
+- _arrivals: the claim ids of this batch, with their first row and the number of rows so far;
 - fact_claims: the new fact rows;
 - dim_payer: payers first seen in this batch, keyed after all earlier keys;
-- _seen_claim_ids: claim ids this batch took (null for a missing id);
 - _measures: claims, denials and dollars of the new fact rows per (date_key, payer_key);
-- _quality: how many rows each cleaning rule removed, filled or changed.
+- _quality: how many rows each cleaning rule filled, changed or dropped.
 
-A batch's output depends only on its input and on the partitions of earlier batches,
-and each partition is written with overwrite. A batch replayed after a stop (Spark
-replays it from the checkpoint with the same rows) therefore rewrites the same
-partition: nothing is lost or stored twice. Reports read the small `_measures` and
-`_quality` tables, so they stay current without rescanning the fact.
+A batch's output depends only on its input, the stream's state and the payers of earlier batches,
+and each partition is written with overwrite. A batch replayed after a stop (Spark replays it from
+the checkpoint with the same rows) therefore rewrites the same partition: nothing is lost or
+stored twice. Reports read the small tables, so they stay current without rescanning the fact.
 """
 
 from __future__ import annotations
@@ -24,25 +23,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
-    DecimalType, IntegerType, LongType, StringType, StructField, StructType,
+    BooleanType, DecimalType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
 from claimwise.functions import MONEY_TOTAL, null_if_missing
-from claimwise.operators import null_safe_anti_join, number_by
-from claimwise.plans.cleaning import apply_claim_rules, dedupe_claims
+from claimwise.operators import number_by
+from claimwise.plans.cleaning import apply_claim_rules
 from claimwise.plans.measures import fact_measures, rate, regroup
 from claimwise.plans.quality import value_rule_counts
 from claimwise.plans.star import FACT_COLUMNS, claim_lines, dim_date
-from claimwise.schemas import DIM_PAYER, FACT_CLAIMS
+from claimwise.schemas import CLAIMS_RAW, DIM_PAYER, FACT_CLAIMS
 
 BATCH = "batch"
-FACT, PAYERS, SEEN, MEASURES, QUALITY = (
-    "fact_claims", "dim_payer", "_seen_claim_ids", "_measures", "_quality",
+FACT, PAYERS, ARRIVALS, MEASURES, QUALITY = (
+    "fact_claims", "dim_payer", "_arrivals", "_measures", "_quality",
 )
 STATE_SCHEMAS = {
     FACT: FACT_CLAIMS,
     PAYERS: DIM_PAYER,
-    SEEN: StructType([StructField("claim_id", StringType())]),
+    ARRIVALS: StructType([
+        StructField("id", StringType()), StructField("first", CLAIMS_RAW),
+        StructField("is_new", BooleanType()), StructField("n_rows", LongType()),
+    ]),
     MEASURES: StructType([
         StructField("date_key", IntegerType()), StructField("payer_key", IntegerType()),
         StructField("n", LongType()), StructField("denied", LongType()),
@@ -81,13 +83,24 @@ def init_state(spark: SparkSession, root: str) -> None:
         _write(spark.createDataFrame([], schema), root, name, EMPTY_BATCH)
 
 
-def process_batch(batch: DataFrame, batch_id: int, encounters_raw: DataFrame, root: str) -> None:
-    """Store one micro-batch of raw claim rows (with ingest_seq) into the state tables."""
-    spark = batch.sparkSession
-    batch = batch.persist()
-    seen = state(spark, root, SEEN, batch_id).select(F.col("claim_id").alias("_id"))
-    kept = dedupe_claims(batch).withColumn("_id", null_if_missing("claim_id"))
-    fresh_raw = null_safe_anti_join(kept, seen, "_id").drop("_id").persist()
+def first_arrivals(claims_raw: DataFrame) -> DataFrame:
+    """The claim ids of a feed with their first row; on a stream, the ids of each batch.
+
+    A row's time is that of its batch, which a replay repeats. An id is new when its first row came
+    with its latest. All missing ids are one.
+    """
+    timed = claims_raw.select(null_if_missing("claim_id").alias("id"), F.current_timestamp().alias("at"),
+                              F.struct(*CLAIMS_RAW.fieldNames()).alias("row"))
+    seen = timed.groupBy("id").agg(F.min(F.struct("row.ingest_seq", "at", "row")).alias("first"), F.max("at").alias("latest"),
+                                   F.count(F.lit(1)).alias("n_rows"))
+    return seen.select("id", F.col("first.row").alias("first"), (F.col("first.at") == F.col("latest")).alias("is_new"), "n_rows")
+
+
+def process_batch(arrivals: DataFrame, batch_id: int, encounters_raw: DataFrame, root: str) -> None:
+    """Store one micro-batch of first_arrivals into the state tables."""
+    spark = arrivals.sparkSession
+    _write(arrivals, root, ARRIVALS, batch_id)  # once, since every read of a batch runs its aggregation again
+    fresh_raw = spark.read.parquet(_path(root, ARRIVALS, batch_id)).where("is_new").select("first.*")
     clean = apply_claim_rules(fresh_raw)
 
     earlier = state(spark, root, PAYERS, batch_id)
@@ -109,18 +122,11 @@ def process_batch(batch: DataFrame, batch_id: int, encounters_raw: DataFrame, ro
     )
     _write(measures, root, MEASURES, batch_id)
 
-    removed = batch.count() - fresh_raw.count()
-    encounters = encounters_raw.select(null_if_missing("encounter_id").alias("encounter_id"))
-    orphans = null_safe_anti_join(clean, encounters, "encounter_id").agg(
-        F.count(F.lit(1)).alias("n_rows")
-    ).select(F.lit("orphan_dropped").alias("rule"), "n_rows")
-    duplicates = spark.createDataFrame([("duplicate_removed", removed)], STATE_SCHEMAS[QUALITY])
-    _write(duplicates.unionByName(value_rule_counts(fresh_raw)).unionByName(orphans),
-           root, QUALITY, batch_id)
-
-    _write(clean.select("claim_id"), root, SEEN, batch_id)
-    fresh_raw.unpersist()
-    batch.unpersist()
+    # A claim without an encounter has no fact row; the others have one claim id each, or the missing one.
+    claims = clean.agg(F.count(F.lit(1)).alias("n_rows")).unionByName(
+        stored.agg((-F.count_distinct(F.struct("claim_id"))).alias("n_rows")))
+    orphans = claims.agg(F.sum("n_rows").alias("n_rows")).select(F.lit("orphan_dropped").alias("rule"), "n_rows")
+    _write(value_rule_counts(fresh_raw).unionByName(orphans), root, QUALITY, batch_id)
 
 
 def start_ingest(
@@ -132,13 +138,14 @@ def start_ingest(
 ) -> StreamingQuery:
     """Start ingesting a stream of raw claim rows into the state tables under `root`.
 
-    `checkpoint` keeps the stream's progress; restarting with the same checkpoint
-    resumes after the last completed batch. With `available_now` the query processes
+    `checkpoint` keeps the stream's progress and the first row of every claim id; restarting
+    with the same checkpoint resumes after the last completed batch. Rows must arrive in
+    ingest_seq order from batch to batch, in any order within one. With `available_now` the query processes
     what has arrived and stops; otherwise it runs until stopped.
     """
     init_state(claims_stream.sparkSession, root)
     writer = (
-        claims_stream.writeStream
+        first_arrivals(claims_stream).writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, encounters_raw, root))
         .option("checkpointLocation", checkpoint)
     )
@@ -173,9 +180,11 @@ def payer_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The seven cleaning-rule counts summed over all batches."""
+    """The seven cleaning-rule counts over all batches."""
     rules = spark.createDataFrame([(r,) for r in RULES], "rule string")
-    sums = state(spark, root, QUALITY).groupBy("rule").agg(F.sum("n_rows").alias("n_rows"))
+    repeated = state(spark, root, ARRIVALS).where("n_rows > 1").groupBy("id").agg(F.max("n_rows").alias("n"))
+    removed = repeated.agg(F.sum(F.col("n") - 1).alias("n_rows")).select(F.lit("duplicate_removed").alias("rule"), "n_rows")
+    sums = state(spark, root, QUALITY).groupBy("rule").agg(F.sum("n_rows").alias("n_rows")).unionByName(removed)
     return rules.join(sums, "rule", "left").select(
         "rule", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")
     )

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW = ("claims_raw", "encounters_raw", "providers_raw")
+RAW = ("claims_raw", "encounters_raw", "providers_raw", "provider_listings")
 
 
 @pytest.fixture(scope="session")

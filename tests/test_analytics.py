@@ -11,6 +11,7 @@ import pytest
 from claimwise import jobs
 from claimwise.functions import REASON_CATEGORIES
 from claimwise.plans import kpis, quality, reports, trends
+from claimwise.plans.payers import expand_abbreviations
 from claimwise.plans.star import build_model
 from claimwise.schemas import CLAIMS_RAW, ENCOUNTERS_RAW, PROVIDERS_RAW
 
@@ -106,6 +107,16 @@ def test_payer_matching_groups_case_and_space_variants(spark):
                    " ACME PLUS ": "Acme Plus", "Other": "Other"}
 
 
+def test_abbreviated_payers_find_their_plan(spark):
+    # Made-up plans and abbreviations: shortened words, initials, one that fits two plans, and plans that only look alike.
+    plans = ["Evergreen Senior Advantage", "Evergreen Health PPO", "Evergreen Union PPO", "Evergreen United PPO", "Eastfield Health PPO", "Évasan"]
+    short = {"Evrgrn Sr. Adv": 0, "ESA": 0, "Evergreen SA": 0, "EH PPO": None, "Evgr Hlth PPO": 1, "Evergreen Un PPO": None,
+             "Evergreen Health": None, "Évas": 5, "?": None}
+    names = spark.createDataFrame([(n.lower(),) for n in [*plans, *short]], "name string")
+    got = {r["short"]: r["full"] for r in expand_abbreviations(names, "name").collect()}
+    assert got == {s.lower(): plans[i].lower() for s, i in short.items() if i is not None}
+
+
 def brute_force_category(reason):
     if reason in (None, "", "NA", "NULL", "N/A"):
         return "unspecified"

@@ -15,7 +15,7 @@ def term_counts(lines):
             continue
         dx = r["diagnosis_code"]
         counts[r["provider_key"]]["cpt:" + (r["cpt_code"] if r["cpt_code"] is not None else "?")] += 1
-        counts[r["provider_key"]]["dx:" + (dx.strip()[:3].upper() if dx is not None else "?")] += 1
+        counts[r["provider_key"]]["dx:" + (dx.strip(" ").upper() if dx is not None else "?")] += 1
     return counts
 
 

@@ -190,8 +190,8 @@ def test_stream_ingest_survives_restarts(spark, raw, tmp_path):
     claims = raw["claims_raw"]
     for lo, hi in [(0, 25), (25, 45), (45, 100)]:
         chunk = claims.where((F.col("ingest_seq") >= lo) & (F.col("ingest_seq") < hi))
-        chunk.coalesce(1).write.mode("append").parquet(incoming)
-        stream = spark.readStream.schema(CLAIMS_RAW).option("maxFilesPerTrigger", 1).parquet(incoming)
+        chunk.repartition(2).write.mode("append").parquet(incoming)
+        stream = spark.readStream.schema(CLAIMS_RAW).parquet(incoming)
         ingest.start_ingest(stream, raw["encounters_raw"], root, ckpt).awaitTermination()
     star = build_star(raw)
     assert rows(ingest.stored_fact(spark, root)) == rows(star["fact_claims"])
@@ -202,7 +202,7 @@ def test_stream_ingest_survives_restarts(spark, raw, tmp_path):
 def test_replayed_batch_is_not_stored_twice(spark, raw, tmp_path):
     root = str(tmp_path / "wh")
     ingest.init_state(spark, root)
-    batch = raw["claims_raw"]
+    batch = ingest.first_arrivals(raw["claims_raw"])
     ingest.process_batch(batch, 0, raw["encounters_raw"], root)
     ingest.process_batch(batch, 0, raw["encounters_raw"], root)
     assert ingest.stored_fact(spark, root).count() == build_star(raw)["fact_claims"].count()

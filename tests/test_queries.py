@@ -3,12 +3,14 @@ tables and over a small extract built here with the awkward rows a real feed car
 
 from __future__ import annotations
 
+import hmac
+
 import pytest
 
 from claimwise import jobs
-from claimwise.plans import denials, pipeline, quality, reports, star_sql, trends
+from claimwise.plans import denials, history, integrity, pipeline, quality, reports, star_sql, trends
 from claimwise.plans.star import build_model
-from claimwise.schemas import CLAIMS_RAW, ENCOUNTERS_RAW, PROVIDERS_RAW
+from claimwise.schemas import CLAIMS_RAW, ENCOUNTERS_RAW, PROVIDER_LISTINGS, PROVIDERS_RAW
 
 CASES = {
     "clean_claims": (jobs.clean_claims, star_sql.CLEAN_CLAIMS_TABLE_SQL),
@@ -66,6 +68,11 @@ CASES = {
                                      quality.CLAIMS_VALIDATION_QUARANTINE_SQL),
     "denial_reason_trend": (jobs.denial_reason_trend, denials.DENIAL_REASON_TREND_SQL),
     "resubmission_outcomes": (jobs.resubmission_outcomes, denials.RESUBMISSION_OUTCOMES_SQL),
+    "denial_rate_change_drivers": (jobs.denial_rate_change_drivers, denials.DENIAL_RATE_CHANGE_DRIVERS_SQL),
+    "claim_version_history": (jobs.claim_version_history, history.CLAIM_VERSIONS_SQL),
+    "fact_dimension_integrity": (jobs.fact_dimension_integrity, integrity.FACT_DIMENSION_INTEGRITY_SQL),
+    "double_billed_services": (jobs.double_billed_services, integrity.DOUBLE_BILLED_SERVICES_SQL),
+    "provider_specialty_resolved_billing": (jobs.provider_specialty_resolved_billing, integrity.SPECIALTY_BILLING_RESOLVED_SQL),
     "refresh_audit": (jobs.refresh_audit, pipeline.REFRESH_AUDIT_SQL),
 }
 
@@ -84,6 +91,7 @@ ODD_CLAIMS = [
     (10, "CLM-6", "ENC-5", "Acme Health", "99215", "abc", "Denied", "Auth, missing", "2025-12-31"),
     (11, "CLM-7", "ENC-6", "Blue Plan", "99213", "250.10", "DENIED", "Not covered", "2024-06-30"),
     (12, "CLM-8", "ENC-2", "acme  health ", "99214", "99.99", "Paid", None, "2025-01-02"),
+    (13, "CLM-2", "ENC-2", "Other", "99214", "20", " PAID", "x", "2025-01-10"),
 ]
 ODD_ENCOUNTERS = [
     ("ENC-1", "PT-1", "PRV-1", "2024-01-02", "K42.7", "Hernia, umbilical"),
@@ -111,6 +119,7 @@ def odd_dir(spark, tmp_path_factory):
         ("claims_raw", ODD_CLAIMS, CLAIMS_RAW),
         ("encounters_raw", ODD_ENCOUNTERS, ENCOUNTERS_RAW),
         ("providers_raw", ODD_PROVIDERS, PROVIDERS_RAW),
+        ("provider_listings", [(9 - i, *row) for i, row in enumerate(ODD_PROVIDERS)], PROVIDER_LISTINGS),
     ]:
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/{name}.parquet")
     return str(root)
@@ -185,3 +194,17 @@ def test_report_totals_agree(spark, sf_small):
     assert sum(r["dollars_at_risk"] for r in payers) == sum(r["dollars_denied"] for r in reasons)
     keys = sorted(r["payer_key"] for r in jobs.dim_payer(spark, sf_small).collect())
     assert keys == list(range(1, len(keys) + 1))
+
+
+def test_released_claims_hold_keyed_tokens_only(spark, odd_dir):
+    def token(kind, value, secret):
+        return value and hmac.new(secret.encode(), f"{kind}:{value}".encode(), "sha256").hexdigest()
+
+    fact = jobs.fact_claims(spark, odd_dir).collect()
+    for secret in ("made up for the test", "long " * 20):
+        got = jobs.deidentified_claims(spark, odd_dir, secret).collect()
+        assert sorted(((r.claim_token, r.patient_token, r.visit_year, r.billed_amount) for r in got), key=str) == sorted(
+            ((token("claim", f.claim_id, secret), token("patient", f.patient_id, secret), f.date_key // 10000, f.billed_amount)
+             for f in fact), key=str)
+    first, second = (jobs.deidentified_claims(spark, odd_dir).first().claim_token for _ in range(2))
+    assert first != second  # without a secret, releases can't be linked
