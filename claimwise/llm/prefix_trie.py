@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from claimwise.llm.columns import split_words
 from claimwise.llm.files import stored
 
-HELD_CONVERSATIONS = 1 << 12  # a container with more different ones is burst
+HELD_CONVERSATIONS = 1 << 9  # a container with more different ones is burst
 IDS_TOGETHER = 1 << 12  # copies are listed in pieces, each for so many neighbouring ids
 
 NODE = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
@@ -158,9 +158,9 @@ def conversation_trie(turns: DataFrame) -> DataFrame:
     second copy. ends_sha256 is a digest of the conversations that end there, as a comma-joined list in
     ascending order.
     """
-    rows = stored(_distinct_conversations(turns), "trie-conversations").select(
+    rows = stored(_distinct_conversations(turns).select(
         F.lit(b"").alias("head"), F.lit(0).cast("long").alias("depth"), F.lit(0).alias("words"), F.lit(None).cast("long").alias("parent"),
-        F.lit(False).alias("burst"), F.array().cast("array<binary>").alias("path"), "rest", "first", "n", "ids")
+        F.lit(False).alias("burst"), F.array().cast("array<binary>").alias("path"), "rest", "first", "n", "ids"), "trie-conversations")
     containers, heads = [], []
     while True:
         crowded = stored(
