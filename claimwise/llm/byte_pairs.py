@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 GAP = -1  # stands between pieces of text that no merge crosses, and where a merge took a symbol away
 CACHED_CHARS = 4_000_000  # the words a worker remembers together have no more characters than this, plus one batch
-TEXTS_AT_ONCE = 2048
+TEXTS_AT_ONCE = 512
 #: How byte-level vocabularies cut text that is all ASCII; other text is cut by the tokenizers library, which takes longer.
 _ASCII_PIECES = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 
