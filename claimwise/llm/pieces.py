@@ -163,6 +163,18 @@ def load_pieces(path: str) -> Pieces:
         return Pieces(f.read())
 
 
+def _id_lists(pieces: Pieces, texts: pa.Array) -> pa.ListArray:
+    ids, ends = array("i"), [0]
+    for text in texts.to_pylist():
+        ids += pieces.encode(text)
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+
+
+def _texts(pieces: Pieces, tokens: pa.ListArray) -> pa.Array:
+    return pa.array([pieces.decode(ids.values.to_numpy() if ids.is_valid else ()) for ids in tokens], pa.string())
+
+
 def encode_texts(docs: DataFrame, pieces: Pieces, text_col: str = "text", into: str = "tokens") -> DataFrame:
     """The rows with the ids of each whole text. Null and empty texts have no ids; other columns
     pass through, and a column named like the result is replaced."""
@@ -170,11 +182,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces, text_col: str = "text", into:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids, ends = array("i"), [0]
-        for text in texts.to_pylist():
-            ids += shared.value.encode(text)
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+        return _id_lists(shared.value, texts)
 
     return docs.withColumn(into, encode(F.col(text_col).cast("string")))
 
@@ -185,15 +193,28 @@ def decode_tokens(docs: DataFrame, pieces: Pieces, tokens_col: str = "tokens", i
 
     @F.arrow_udf("string")
     def decode(tokens: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(ids.values.to_numpy() if ids.is_valid else ()) for ids in tokens], pa.string())
+        return _texts(shared.value, tokens)
 
     return docs.withColumn(into, decode(F.col(tokens_col)))
 
 
+def round_trips(docs: DataFrame, pieces: Pieces, text_col: str = "text") -> DataFrame:
+    """The rows with the ids of each whole text (tokens) and the text that they give back (decoded),
+    made in one step so that no text is encoded twice."""
+    shared = docs.sparkSession.sparkContext.broadcast(pieces)
+
+    @F.arrow_udf("struct<tokens:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        tokens = _id_lists(shared.value, texts)
+        return pa.StructArray.from_arrays([tokens, _texts(shared.value, tokens)], ["tokens", "decoded"])
+
+    return docs.withColumn("tokens", both(F.col(text_col).cast("string"))).select(
+        *(c for c in docs.columns if c not in ("tokens", "decoded")), "tokens.*")
+
+
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Every document as ids of the vocabulary, and whether decoding them gave its text back."""
     pieces = load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    both = decode_tokens(encode_texts(docs, pieces), pieces, into="decoded")
-    return both.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens",
-                       (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    return round_trips(docs, pieces).select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens",
+                                            (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))

@@ -5,7 +5,7 @@ import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as pb
 
-from claimwise.llm.pieces import Pieces, decode_tokens, encode_texts
+from claimwise.llm.pieces import Pieces, decode_tokens, encode_texts, round_trips
 
 SCORES = {"▁": -3.0, "a": -2.0, "b": -2.5, "ab": -3.0, "▁a": -2.2, "aba": -4.1, "ba": -3.3, "▁ab": -4.0, "é": -5.0, "▁▁": -4.0}
 
@@ -51,4 +51,5 @@ def test_round_trip_of_odd_rows(spark, odd_docs, model):
     got = decode_tokens(encode_texts(odd_docs, pieces), pieces, into="back").collect()
     assert len(got) == odd_docs.count() and all(r.back == (r.text or "") for r in got)
     assert all(r.tokens == [] for r in got if not r.text)
+    assert sorted(round_trips(odd_docs, pieces).select("tokens", "decoded").collect()) == sorted((r.tokens, r.back) for r in got)
     assert encode_texts(odd_docs.limit(0), pieces).count() == 0
