@@ -26,7 +26,7 @@ BLOCK_IDS = 1 << 16
 TRAILER = struct.Struct("<8sqqqqq")  # mark, bits, ids, ids in a block, blocks, documents
 MARK = b"TOKBITS1"
 NO_ID = -(1 << 63)  # stands for a null document id
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 
 
 def _places(bits: int) -> list[tuple[int, int, int]]:
@@ -148,10 +148,11 @@ class WordEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self.bits = max(1, (self._tokenizer.get_vocab_size() - 1).bit_length())
         self._known: dict[str, bytes] = {}  # a piece without the space before it, to its ids
         self._odd_space, self._cut = re.compile(r" (?!\S)"), re.compile(r" (?=\S)")
+        added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._marks = re.compile("|".join(map(re.escape, added)) or r"(?!)")
         tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         self._after_space = np.array([(t or "").startswith("\u0120") for t in tokens])  # how a space is spelled
 
@@ -170,9 +171,9 @@ class WordEncoder:
         self._known.update(zip(words, (ids[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each text."""
+        """The ids of each text. One that spells a token added to the vocabulary is encoded whole."""
         for i in range(0, len(texts), 256):
-            parts = [self._cut.split(t) if self._odd_space.search(t) else t.split(" ") for t in texts[i:i + 256]]
+            parts = [[t] if self._marks.search(t) else self._cut.split(t) if self._odd_space.search(t) else t.split(" ") for t in texts[i:i + 256]]
             if len(self._known) > CACHED_WORDS:
                 self._known.clear()
             self._learn(list(set().union(*(p[1:] for p in parts)).difference(self._known)))

@@ -18,7 +18,8 @@ def test_packing_round_trip(bits):
 def test_files_hold_the_tokenizers_ids_in_order(spark, odd_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    added = spark.createDataFrame([(20, "one <|endoftext|> two<|endoftext|>"), (21, "<|endoftext")], "doc_id long, text string")
+    odd_docs = odd_docs.select("doc_id", "text").union(added)
     listed = tf.write_tokens(odd_docs, run_dir(spark, "tokens"), path)
     got = sorted(tf.read_tokens(listed).collect(), key=lambda r: r.start)
     rows = sorted(odd_docs.collect(), key=lambda r: -1 if r.doc_id is None else r.doc_id)
