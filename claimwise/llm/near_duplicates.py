@@ -11,14 +11,16 @@ order of values by frequency is the same for all documents, which keeps the guar
 
 Hot groups stay cheap. Equal sets are one node, named by a hash of one of their rows. Under each value, documents are first compared
 with one of them only, a different one in each round; what a round links is one group from then
-on, and only documents of different groups are compared further. When a round links nothing new
-or ROUNDS are over, the documents of different groups that still meet are compared in pairs, but
-for those that short sketches of their sets prove too different.
+on, and only documents of different groups are compared further. When a round links nothing new,
+or when few pairs of them are left, the documents of different groups that still meet are compared
+in pairs, but for those that short sketches of their sets prove too different.
 Links are confirmed on the full sets.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,7 +38,8 @@ MATCHES = 58  # a pair with similarity 0.8 agrees in 77 on average; fewer than 5
 POSTED = COORDINATES - MATCHES + 1
 FREQUENT_SAMPLE = 8  # one set in so many is counted to find frequent values; only the order depends on it
 MAX_FREQUENT = 1 << 20
-ROUNDS = 3
+ROUNDS = 3  # at least, if they link anything
+FEW_PAIRS = 2  # for each document
 SKETCH_BITS = 1024
 CACHED_SETS = 500
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -197,6 +200,12 @@ def _still_open(posted: DataFrame, group: DataFrame) -> DataFrame:
     return stored(grouped.join(several.select("value"), "value", "left_semi"), "open-postings")
 
 
+def _few_pairs(meeting: DataFrame, nodes: DataFrame) -> bool:
+    """True if the nodes that still meet make only a few pairs for each node there is."""
+    pairs = meeting.groupBy("value").agg(F.count("*").alias("k")).agg(F.coalesce(F.sum(F.expr("k * (k - 1) / 2")), F.lit(0.0)))
+    return pairs.first()[0] <= FEW_PAIRS * nodes.count()
+
+
 def _in_pairs(meeting: DataFrame, sketches: DataFrame, pct: int) -> DataFrame:
     """The pairs (a, b) of nodes of different groups that meet under a value and can be similar
     by their sketches: sets differ in at least as many shingles as their sketches do in bits."""
@@ -236,12 +245,14 @@ def _link(rows: DataFrame, size: int, pct: int) -> DataFrame:
 
     meeting = posted.withColumn("g", F.col("id"))  # g: the group that a node is in so far
     links = None
-    for turn in range(ROUNDS):
+    for turn in count():
         new = _confirmed(stored(_with_one(meeting, nodes, turn, pct), "pairs"), texts, size, pct)
         if links is not None and new.isEmpty():
             break
         links = new if links is None else links.unionByName(new)
         meeting = _still_open(posted if turn == 0 else meeting.drop("g"), connected_components(links, "a", "b"))
+        if turn + 1 >= ROUNDS and _few_pairs(meeting, nodes):
+            break
     rest = _agreeing(_in_pairs(meeting, nodes.select("id", "sketch"), pct), nodes).select("a", "b")
     rest = _confirmed(stored(rest, "pairs"), texts, size, pct)
 
