@@ -82,18 +82,19 @@ class FrequencyFilter:
         self._bits = segments  # a row of bytes for each segment
 
     @staticmethod
-    def positions(grams: np.ndarray, level: int) -> np.ndarray:
-        """The HASHES bits of each n-gram at a level, within its segment."""
-        h = mix(grams ^ np.uint64(level << 56))
-        shifts = np.arange(HASHES, dtype=np.uint64)[:, None] * np.uint64(16)
-        return (((h >> shifts) ^ (h << np.uint64(1)) * (shifts + np.uint64(1))) & np.uint64(SEGMENT_BITS - 1)).astype(np.int64)
+    def position(hashes: np.ndarray, k: int) -> np.ndarray:
+        """One of the HASHES bits of n-grams within their segments, given their hashes at a level."""
+        shift = np.uint64(16 * k)
+        return (((hashes >> shift) ^ (hashes << np.uint64(1)) * (shift + np.uint64(1))) & np.uint64(SEGMENT_BITS - 1)).astype(np.int64)
 
     @staticmethod
     def fill(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The bytes of a segment that holds these n-grams."""
         bits, levels = np.zeros(SEGMENT_BITS, np.uint8), _levels(counts)
         for level in range(1, int(levels.max(initial=0)) + 1):
-            bits[FrequencyFilter.positions(grams[levels >= level], level)] = 1
+            hashes = mix(grams[levels >= level] ^ np.uint64(level << 56))
+            for k in range(HASHES):
+                bits[FrequencyFilter.position(hashes, k)] = 1
         return np.packbits(bits)
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
@@ -101,11 +102,11 @@ class FrequencyFilter:
         level, left = np.zeros(len(grams), np.int64), np.arange(len(grams))
         segment = grams.view(np.int64) % len(self._bits)
         for q in range(1, 64):
-            at = self.positions(grams[left], q)
-            there = np.ones(len(left), bool)
-            for p in at:
-                there &= (self._bits[segment[left], p >> 3] >> (7 - (p & 7)).astype(np.uint8) & 1).astype(bool)
-            left = left[there]
+            hashes = mix(grams[left] ^ np.uint64(q << 56))
+            for k in range(HASHES):  # about half of what isn't there ends at each probe
+                p = self.position(hashes, k)
+                there = (self._bits[segment[left], p >> 3] >> (7 - (p & 7)).astype(np.uint8) & 1).astype(bool)
+                left, hashes = left[there], hashes[there]
             if not len(left):
                 break
             level[left] = q
