@@ -26,7 +26,7 @@ BLOCK_IDS = 1 << 16
 TRAILER = struct.Struct("<8sqqqqq")  # mark, bits, ids, ids in a block, blocks, documents
 MARK = b"TOKBITS1"
 NO_ID = -(1 << 63)  # stands for a null document id
-CACHED_WORDS = 250_000
+CACHED_WORDS = 500_000
 
 
 def _places(bits: int) -> list[tuple[int, int, int]]:
