@@ -9,11 +9,14 @@ A pair that agrees in MATCHES coordinates must meet in any COORDINATES - MATCHES
 so every document is posted under only so many, and it skips its most frequent values: the
 order of values by frequency is the same for all documents, which keeps the guarantee.
 
-Hot groups stay cheap. Equal sets are one node, named by a hash of one of their rows. Under each value, documents are first compared
-with one of them only, a different one in each round; what a round links is one group from then
-on, and only documents of different groups are compared further. When a round links nothing new
-or ROUNDS are over, the documents of different groups that still meet are compared in pairs, but
-for those that short sketches of their sets prove too different.
+Hot groups stay cheap. Equal sets are one node, named by a hash of one of their rows. Values that
+only one node has are dropped before anything is joined. Under each value, documents are first
+compared with one of them only: in the first round the most central one, which has the most
+coordinates in common with others (a text that was copied and edited many times shares more with
+the copies than they do with each other), then a different one in each round. What a round links
+is one group from then on, and only documents of different groups are compared further. When a
+round links nothing new or ROUNDS are over, the documents of different groups that still meet are
+compared in pairs, but for those that short sketches of their sets prove too different.
 Links are confirmed on the full sets.
 """
 
@@ -110,7 +113,8 @@ def _frequent_values(nodes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _postings(nodes: DataFrame) -> DataFrame:
-    """value, id, n: each node under the POSTED least frequent values of its signature."""
+    """value, id, n, central: each node under the POSTED least frequent values of its signature, if
+    another node is there too. central is how many of all its values are frequent."""
     shared = nodes.sparkSession.sparkContext.broadcast(_frequent_values(nodes))
 
     def scan(batches):
@@ -119,17 +123,21 @@ def _postings(nodes: DataFrame) -> DataFrame:
             if not batch.num_rows:
                 continue
             values = _values(batch.column(2).to_pylist())
-            order = mix(values) >> np.uint64(24)
+            order, central = mix(values) >> np.uint64(24), np.zeros(len(values), np.int64)
             if len(frequent):
                 at = np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)
-                order |= np.where(frequent[at] == values, ranks[at], np.uint64(0)) << np.uint64(40)
+                found = frequent[at] == values
+                order |= np.where(found, ranks[at], np.uint64(0)) << np.uint64(40)
+                central = found.sum(axis=1)
             chosen = np.take_along_axis(values, np.argpartition(order, POSTED - 1, axis=1)[:, :POSTED], axis=1)
             repeat = np.repeat(np.arange(batch.num_rows), POSTED)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(chosen.ravel().view(np.int64)), batch.column(0).take(pa.array(repeat)),
-                 batch.column(1).take(pa.array(repeat))], ["value", "id", "n"])
+                 batch.column(1).take(pa.array(repeat)), pa.array(central[repeat])], ["value", "id", "n", "central"])
 
-    return stored(nodes.select("id", "n", "signature").mapInArrow(scan, "value long, id long, n long"), "postings")
+    posted = stored(nodes.select("id", "n", "signature").mapInArrow(scan, "value long, id long, n long, central long"), "postings")
+    several = posted.groupBy("value").agg(F.count("*").alias("k")).where("k > 1").select("value")
+    return stored(posted.join(several, "value", "left_semi"), "shared-postings")
 
 
 def _sizes_fit(a: str, b: str, pct: int):
@@ -180,8 +188,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, pct: int) -> DataFr
 
 def _with_one(meeting: DataFrame, nodes: DataFrame, turn: int, pct: int) -> DataFrame:
     """For each node the pair (a, b) that agrees best, b being the one node that `turn` picks
-    under each value: the smallest at first, then others."""
-    pick = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
+    under each value: the most central at first, then others."""
+    pick = -F.col("central") if turn == 0 else F.xxhash64("id", F.lit(turn))
     one = meeting.groupBy("value").agg(F.min(F.struct(pick.alias("pick"), "id", "n", "g")).alias("s"), F.count("*").alias("k")).where("k > 1")
     one = one.select("value", F.col("s.id").alias("b"), F.col("s.n").alias("m"), F.col("s.g").alias("h"))
     near = (meeting.join(one, "value").where((F.col("g") != F.col("h")) & _sizes_fit("n", "m", pct))
@@ -199,13 +207,20 @@ def _still_open(posted: DataFrame, group: DataFrame) -> DataFrame:
 
 def _in_pairs(meeting: DataFrame, sketches: DataFrame, pct: int) -> DataFrame:
     """The pairs (a, b) of nodes of different groups that meet under a value and can be similar
-    by their sketches: sets differ in at least as many shingles as their sketches do in bits."""
-    meeting = stored(meeting.join(sketches, "id"), "open-postings")
-    other = meeting.select("value", *(F.col(c).alias(c + "2") for c in ("id", "n", "g", "sketch")))
+    by their sketches: sets differ in at least as many shingles as their sketches do in bits.
+    Each posting carries its node's smaller values, so that a pair comes out only once, under the
+    smallest value that it shares."""
+    nodes = stored(meeting.groupBy("id", "n", "g").agg(F.sort_array(F.collect_set("value")).alias("values"))
+                   .join(sketches, "id"), "open-nodes")
+    one = nodes.select("*", F.posexplode("values").alias("at", "value")).select(
+        "value", "id", "n", "g", "sketch", F.slice("values", F.lit(1), F.col("at")).alias("smaller"))
+    other = one.select("value", *(F.col(c).alias(c + "2") for c in ("id", "n", "g", "sketch", "smaller")))
     different = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch2")[i])) for i in range(SKETCH_BITS // 64))
     possible = (100 + pct) * different <= (100 - pct) * (F.col("n") + F.col("n2"))
-    return (meeting.join(other, "value").where((F.col("g") < F.col("g2")) & _sizes_fit("n", "n2", pct) & possible)
-            .select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct())
+    # a merge join: the exploded postings are far larger than the table that Spark judges them by
+    return (one.join(other.hint("merge"), "value").where((F.col("g") < F.col("g2")) & _sizes_fit("n", "n2", pct) & possible
+                                           & ~F.arrays_overlap("smaller", "smaller2"))
+            .select(F.col("id").alias("a"), F.col("id2").alias("b")))
 
 
 def _linked_by_id(groups: DataFrame, some: DataFrame, of_set: DataFrame) -> DataFrame:
