@@ -114,27 +114,38 @@ def _plain_id(urn: str | None) -> str | None:
 
 
 def read_records(stream, with_payload: bool = True) -> Iterator[dict]:
-    """The records of an archive in order. Raises DamagedArchive where one is not whole."""
+    """The records of an archive in order. Raises DamagedArchive where one is not whole.
+
+    The payload of an HTTP record is what follows its header; that of any other record, such as
+    warcinfo, is its whole block. A revisit has the length that its HTTP header names, or null. A
+    record without a digest gets that of its payload, and none if it is a revisit; digests other
+    than SHA-1 are passed on unchecked.
+    """
     rest = stream.read(CHUNK)
     while rest:
         member = _Member(stream, rest)
         head = _fields(member.until(b"\r\n\r\n"))
-        length = int(head["content-length"])
-        http = member.until(b"\r\n\r\n")
-        http_length = int(_fields(http)["content-length"])
+        length, http = int(head["content-length"]), {}
+        if length and head.get("content-type", "").startswith("application/http"):
+            block = member.until(b"\r\n\r\n")
+            http, length = _fields(block), length - len(block) - 4
+            if length < 0:
+                raise DamagedArchive("an HTTP header is longer than its record")
         digest, kept, size = hashlib.sha1(), [], 0
-        for piece in member.take(length - len(http) - 4):
+        for piece in member.take(length):
             digest.update(piece)
             size += len(piece)
             if with_payload:
                 kept.append(piece)
-        stored = head["warc-payload-digest"].removeprefix("sha1:")
-        revisit = head["warc-type"] == "revisit"
-        if not revisit and (base64.b32encode(digest.digest()).decode() != stored or size != http_length):
+        revisit, found = head["warc-type"] == "revisit", base64.b32encode(digest.digest()).decode()
+        stated = head.get("warc-payload-digest", None if revisit else f"sha1:{found}")
+        if not revisit and stated.startswith("sha1:") and stated != f"sha1:{found}":
             raise DamagedArchive(f"{head['warc-record-id']} does not match its digest")
+        named = http.get("content-length")
         yield {"record_id": _plain_id(head["warc-record-id"]), "record_type": head["warc-type"],
                "target_uri": head.get("warc-target-uri"), "refers_to": _plain_id(head.get("warc-refers-to")),
-               "payload_digest": stored, "payload_bytes": http_length,
+               "payload_digest": stated and stated.removeprefix("sha1:"),
+               "payload_bytes": size if not revisit else named and int(named),
                "payload": b"".join(kept) if with_payload and not revisit else None}
         rest = member.close() or stream.read(CHUNK)
 

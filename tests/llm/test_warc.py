@@ -35,3 +35,23 @@ def test_damaged_archives_are_refused():
     for data in (whole[:-20], whole + whole[:30], other):
         with pytest.raises(warc.DamagedArchive):
             list(warc.read_records(io.BytesIO(data)))
+
+
+def test_records_of_other_writers():
+    """Records made up for the test, with fewer headers than this library writes."""
+    def record(kind, block, *more):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:1>", f"Content-Length: {len(block)}", *more]
+        return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    http = "Content-Type: application/http; msgtype=response"
+    archive = (record("warcinfo", b"software: x\r\n", "Content-Type: application/warc-fields")
+               + record("response", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\nbody", http)
+               + record("response", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\nbody", http, "WARC-Payload-Digest: md5:x")
+               + record("revisit", b"", http))
+    got = list(warc.read_records(io.BytesIO(archive)))
+    assert [(r["record_type"], r["payload"], r["payload_bytes"]) for r in got] == [
+        ("warcinfo", b"software: x\r\n", 13), ("response", b"body", 4), ("response", b"body", 4), ("revisit", None, None)]
+    assert got[1]["payload_digest"] == warc.base64.b32encode(hashlib.sha1(b"body").digest()).decode()
+    assert got[2]["payload_digest"] == "md5:x" and got[3]["payload_digest"] is None
+    with pytest.raises(warc.DamagedArchive):
+        list(warc.read_records(io.BytesIO(record("response", b"HTTP/1.1 200 OK", http))))
