@@ -22,7 +22,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier learned from the labels does not call toxic."""
     net = toxicity.train_on_labels(spark.read.parquet(f"{sf_dir}/documents.parquet"),
                                    spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_toxicity(docs, net).where("predicted = 0").select(docs.columns)
+    names = [f"column{i}" for i in range(len(docs.columns))]  # so that no column is taken for a result
+    scored = toxicity.score_toxicity(docs.toDF(*names), net, names[docs.columns.index("text")])
+    return scored.where("predicted = 0").select(names).toDF(*docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,3 +18,6 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     got = corpus_pipeline.run(spark, str(tmp_path))
     assert sorted(r.doc_id for r in got.collect()) == list(range(40))
     assert got.where("n_tokens = size(tokens) AND n_tokens > 100").count() == 40
+    named = spark.read.parquet(f"{tmp_path}/documents.parquet").selectExpr("*", "doc_id * 2 AS score", "'x' AS predicted")
+    kept = corpus_pipeline.drop_toxic(spark, named, str(tmp_path))
+    assert kept.columns == named.columns and kept.where("score = doc_id * 2 AND predicted = 'x'").count() == kept.count() > 40
