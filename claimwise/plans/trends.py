@@ -264,7 +264,8 @@ def provider_billing_outliers(model: Model, sigmas: float = 3.0) -> DataFrame:
 
     Per pair the fact is reduced to a count, sum and sum of squares; the procedure's
     moments are sums of its pairs' moments, so the fact is read once and shuffled
-    only in reduced form. Sums are exact decimals; means and deviations are doubles.
+    only in reduced form. Sums are exact decimals; means and deviations are doubles,
+    and so are products of sums that are too large for a decimal.
     """
     rows = model["claim_lines"].where(
         F.col("provider_key").isNotNull() & F.col("cpt_code").isNotNull())
@@ -272,8 +273,9 @@ def provider_billing_outliers(model: Model, sigmas: float = 3.0) -> DataFrame:
     cpt = pairs.groupBy("cpt_code").agg(
         F.sum("n").alias("cn"), F.sum("s1").alias("cs1"), F.sum("s2").alias("cs2"))
     cpt_mean = F.col("cs1").cast("double") / F.col("cn")
-    variance = ((F.col("cn") * F.col("cs2") - F.col("cs1") * F.col("cs1"))
-                .cast("double") / (F.col("cn").cast("double") ** 2))
+    exact = F.try_subtract(F.try_multiply("cn", "cs2"), F.try_multiply("cs1", "cs1")).cast("double")
+    rough = F.col("cn") * F.col("cs2").cast("double") - F.col("cs1").cast("double") ** 2
+    variance = F.coalesce(exact, rough) / (F.col("cn").cast("double") ** 2)
     stats = cpt.select(
         "cpt_code", cpt_mean.alias("cpt_mean"),
         F.sqrt(F.greatest(variance, F.lit(0.0))).alias("cpt_stddev"),

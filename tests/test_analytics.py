@@ -251,3 +251,12 @@ def test_linear_forecast_agrees_with_least_squares(spark):
     assert got.keys() == expected.keys()
     for key, values in expected.items():
         assert got[key] == pytest.approx(values, abs=0.01), key
+
+
+def test_billing_outliers_with_a_very_large_amount(spark):
+    """One provider's amount is so large that products of the sums leave the range of decimals."""
+    lines = spark.range(400).selectExpr(
+        "CAST(id AS string) AS provider_key", "'99213' AS cpt_code",
+        "CAST(IF(id = 7, 9000000000000000, 100) AS decimal(18,2)) AS billed_amount")
+    got = trends.provider_billing_outliers({"claim_lines": lines}).collect()
+    assert [(r.provider_key, r.provider_mean) for r in got] == [("7", 9e15)]
