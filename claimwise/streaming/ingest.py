@@ -1,20 +1,20 @@
 """Continuous claims ingestion with Structured Streaming.
 
-The claims feed is read as a stream. Its state keeps the first row of every claim id, so a claim
-that is sent again in a later batch is known without reading what is stored; each batch touches
-only the ids that it holds. New claims are cleaned, joined to the (static) encounters and stored.
-Each batch writes its own partition `batch=<id>` of these tables under the warehouse root:
+The claims feed is read as a stream. Beside the stream's progress, its checkpoint keeps the first
+row of every claim id, so a claim that is sent again in a later batch is ignored. A batch reads only
+the id column of what was kept before. New claims are cleaned, joined to the (static) encounters and
+stored. Each batch writes its own partition `batch=<id>` of these tables:
 
-- _arrivals: the claim ids of this batch, with their first row and the number of rows so far;
+- _arrivals (in the checkpoint): the first row of every claim id first seen in this batch;
 - fact_claims: the new fact rows;
 - dim_payer: payers first seen in this batch, keyed after all earlier keys;
 - _measures: claims, denials and dollars of the new fact rows per (date_key, payer_key);
 - _quality: how many rows each cleaning rule filled, changed or dropped.
 
-A batch's output depends only on its input, the stream's state and the payers of earlier batches,
-and each partition is written with overwrite. A batch replayed after a stop (Spark replays it from
-the checkpoint with the same rows) therefore rewrites the same partition: nothing is lost or
-stored twice. Reports read the small tables, so they stay current without rescanning the fact.
+A batch's output depends only on its input and on earlier batches, and each partition is written
+with overwrite. A batch replayed after a stop (Spark replays it from the checkpoint with the same
+rows) therefore rewrites the same partition: nothing is lost or stored twice. Reports read the small
+tables, so they stay current without rescanning the fact.
 """
 
 from __future__ import annotations
@@ -22,9 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    BooleanType, DecimalType, IntegerType, LongType, StringType, StructField, StructType,
-)
+from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
 from claimwise.functions import MONEY_TOTAL, null_if_missing
 from claimwise.operators import number_by
@@ -41,10 +39,7 @@ FACT, PAYERS, ARRIVALS, MEASURES, QUALITY = (
 STATE_SCHEMAS = {
     FACT: FACT_CLAIMS,
     PAYERS: DIM_PAYER,
-    ARRIVALS: StructType([
-        StructField("id", StringType()), StructField("first", CLAIMS_RAW),
-        StructField("is_new", BooleanType()), StructField("n_rows", LongType()),
-    ]),
+    ARRIVALS: CLAIMS_RAW,
     MEASURES: StructType([
         StructField("date_key", IntegerType()), StructField("payer_key", IntegerType()),
         StructField("n", LongType()), StructField("denied", LongType()),
@@ -77,30 +72,38 @@ def state(spark: SparkSession, root: str, name: str, before: int | None = None)
     return df.select(*STATE_SCHEMAS[name].fieldNames())
 
 
-def init_state(spark: SparkSession, root: str) -> None:
+def init_state(spark: SparkSession, root: str, checkpoint: str | None = None) -> None:
     """Write the empty partition of every state table (safe to repeat)."""
     for name, schema in STATE_SCHEMAS.items():
-        _write(spark.createDataFrame([], schema), root, name, EMPTY_BATCH)
+        _write(spark.createDataFrame([], schema), checkpoint or root if name == ARRIVALS else root, name, EMPTY_BATCH)
+
+
+def _claim_key() -> F.Column:
+    """The claim id, with all missing ids as one key that no other id has."""
+    return F.coalesce(null_if_missing("claim_id"), F.lit("")).alias("id")
+
+
+def first_arrivals(claims_raw: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The first row of every claim id, without the ids that `earlier` rows have.
+
+    Ids are compared before whole rows are moved: only ids and positions are grouped and matched.
+    """
+    firsts = claims_raw.groupBy(_claim_key()).agg(F.min("ingest_seq").alias("ingest_seq"))
+    if earlier is not None:
+        firsts = firsts.join(earlier.select(_claim_key()), "id", "left_anti")
+    return claims_raw.join(firsts.select("ingest_seq"), "ingest_seq", "left_semi")
 
 
-def first_arrivals(claims_raw: DataFrame) -> DataFrame:
-    """The claim ids of a feed with their first row; on a stream, the ids of each batch.
+def process_batch(claims_raw: DataFrame, batch_id: int, encounters_raw: DataFrame, root: str,
+                  checkpoint: str | None = None) -> None:
+    """Store one micro-batch of raw claim rows into the state tables.
 
-    A row's time is that of its batch, which a replay repeats. An id is new when its first row came
-    with its latest. All missing ids are one.
+    The claims seen so far are kept under `checkpoint`, or under `root` if there is none.
     """
-    timed = claims_raw.select(null_if_missing("claim_id").alias("id"), F.current_timestamp().alias("at"),
-                              F.struct(*CLAIMS_RAW.fieldNames()).alias("row"))
-    seen = timed.groupBy("id").agg(F.min(F.struct("row.ingest_seq", "at", "row")).alias("first"), F.max("at").alias("latest"),
-                                   F.count(F.lit(1)).alias("n_rows"))
-    return seen.select("id", F.col("first.row").alias("first"), (F.col("first.at") == F.col("latest")).alias("is_new"), "n_rows")
-
-
-def process_batch(arrivals: DataFrame, batch_id: int, encounters_raw: DataFrame, root: str) -> None:
-    """Store one micro-batch of first_arrivals into the state tables."""
-    spark = arrivals.sparkSession
-    _write(arrivals, root, ARRIVALS, batch_id)  # once, since every read of a batch runs its aggregation again
-    fresh_raw = spark.read.parquet(_path(root, ARRIVALS, batch_id)).where("is_new").select("first.*")
+    spark = claims_raw.sparkSession
+    kept = checkpoint or root
+    _write(first_arrivals(claims_raw, state(spark, kept, ARRIVALS, batch_id)), kept, ARRIVALS, batch_id)
+    fresh_raw = spark.read.schema(CLAIMS_RAW).parquet(_path(kept, ARRIVALS, batch_id))
     clean = apply_claim_rules(fresh_raw)
 
     earlier = state(spark, root, PAYERS, batch_id)
@@ -126,7 +129,10 @@ def process_batch(arrivals: DataFrame, batch_id: int, encounters_raw: DataFrame,
     claims = clean.agg(F.count(F.lit(1)).alias("n_rows")).unionByName(
         stored.agg((-F.count_distinct(F.struct("claim_id"))).alias("n_rows")))
     orphans = claims.agg(F.sum("n_rows").alias("n_rows")).select(F.lit("orphan_dropped").alias("rule"), "n_rows")
-    _write(value_rule_counts(fresh_raw).unionByName(orphans), root, QUALITY, batch_id)
+    sent = claims_raw.agg(F.count(F.lit(1)).alias("n_rows")).unionByName(
+        fresh_raw.agg((-F.count(F.lit(1))).alias("n_rows")))
+    repeats = sent.agg(F.sum("n_rows").alias("n_rows")).select(F.lit("duplicate_removed").alias("rule"), "n_rows")
+    _write(value_rule_counts(fresh_raw).unionByName(orphans).unionByName(repeats), root, QUALITY, batch_id)
 
 
 def start_ingest(
@@ -143,10 +149,10 @@ def start_ingest(
     ingest_seq order from batch to batch, in any order within one. With `available_now` the query processes
     what has arrived and stops; otherwise it runs until stopped.
     """
-    init_state(claims_stream.sparkSession, root)
+    init_state(claims_stream.sparkSession, root, checkpoint)
     writer = (
-        first_arrivals(claims_stream).writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, encounters_raw, root))
+        claims_stream.writeStream
+        .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, encounters_raw, root, checkpoint))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -182,9 +188,7 @@ def payer_exposure(spark: SparkSession, root: str) -> DataFrame:
 def quality_counts(spark: SparkSession, root: str) -> DataFrame:
     """The seven cleaning-rule counts over all batches."""
     rules = spark.createDataFrame([(r,) for r in RULES], "rule string")
-    repeated = state(spark, root, ARRIVALS).where("n_rows > 1").groupBy("id").agg(F.max("n_rows").alias("n"))
-    removed = repeated.agg(F.sum(F.col("n") - 1).alias("n_rows")).select(F.lit("duplicate_removed").alias("rule"), "n_rows")
-    sums = state(spark, root, QUALITY).groupBy("rule").agg(F.sum("n_rows").alias("n_rows")).unionByName(removed)
+    sums = state(spark, root, QUALITY).groupBy("rule").agg(F.sum("n_rows").alias("n_rows"))
     return rules.join(sums, "rule", "left").select(
         "rule", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")
     )

@@ -199,6 +199,16 @@ def test_stream_ingest_survives_restarts(spark, raw, tmp_path):
     assert quality["duplicate_removed"] == 1 and quality["orphan_dropped"] == 1
 
 
+def test_stream_holds_no_claims_in_memory_between_batches(spark, raw, tmp_path):
+    incoming, root, ckpt = (str(tmp_path / n) for n in ("in", "wh", "ckpt"))
+    raw["claims_raw"].write.parquet(incoming)
+    stream = spark.readStream.schema(CLAIMS_RAW).parquet(incoming)
+    query = ingest.start_ingest(stream, raw["encounters_raw"], root, ckpt)
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]
+    assert ingest.state(spark, ckpt, ingest.ARRIVALS).count() == 5
+
+
 def test_replayed_batch_is_not_stored_twice(spark, raw, tmp_path):
     root = str(tmp_path / "wh")
     ingest.init_state(spark, root)
