@@ -260,3 +260,8 @@ def test_billing_outliers_with_a_very_large_amount(spark):
         "CAST(IF(id = 7, 9000000000000000, 100) AS decimal(18,2)) AS billed_amount")
     got = trends.provider_billing_outliers({"claim_lines": lines}).collect()
     assert [(r.provider_key, r.provider_mean) for r in got] == [("7", 9e15)]
+
+
+def test_payer_spellings_are_counted_in_one_pass_over_the_claims(spark, sf_small):
+    for report in (jobs.payer_name_matching, jobs.payer_name_variants):
+        assert not [f for f in report(spark, sf_small).inputFiles() if "claims_raw" in f]
