@@ -17,6 +17,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimwise.session import stored
+
 Model = dict[str, DataFrame]
 
 DEFAULT_GROUPS = 8
@@ -61,7 +63,8 @@ def provider_peer_groups(model: Model, groups: int = DEFAULT_GROUPS, seed: int =
     A provider listed more than once in the directory shows one specialty (the
     smallest, trimmed and in lower case).
     """
-    lines = model["claim_lines"].where(F.col("provider_key").isNotNull())
+    lines = stored(model["claim_lines"].where(F.col("provider_key").isNotNull()).select(
+        "provider_key", "cpt_code", "diagnosis_code", "billed_amount"), "provider-lines")
     # Indexing, sizing, fitting and assigning each read the mixes; checkpoints to the
     # shared folder build them once and keep the lineage short.
     vectors = mix_vectors(mix_terms(lines).checkpoint()).checkpoint()

@@ -50,3 +50,8 @@ def test_peer_groups_cover_every_provider_once(spark, sf_small):
         total = sum(counts[r["provider_id"]].values())
         mix = frozenset((t, n / total) for t, n in counts[r["provider_id"]].items())
         assert by_mix.setdefault(mix, r["peer_group"]) == r["peer_group"]
+
+
+def test_claims_are_joined_to_their_visits_once(spark, sf_small):
+    files = jobs.provider_peer_groups(spark, sf_small).inputFiles()
+    assert not [f for f in files if "claims_raw" in f or "encounters_raw" in f]
