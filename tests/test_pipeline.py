@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimwise import jobs
 from claimwise.plans import pipeline, synth
 from claimwise.plans.star import build_model, build_star
 from claimwise.schemas import CLAIMS_RAW, CLAIMS_TEXT, ENCOUNTERS_RAW, PROVIDERS_RAW
@@ -268,3 +269,15 @@ def test_generated_extracts_run_through_the_refresh(spark, tmp_path):
              for r in pipeline.audit_table(extracts, build_model(extracts)).collect()}
     assert audit["duplicates_removed"] == 5 and audit["fact_claims"] == 300
     assert os.path.isdir(os.path.join(root, "claims_raw"))
+
+
+def test_star_is_built_once_for_both_stores(spark, sf_small, monkeypatch):
+    read, store = [], warehouse.store_tables
+
+    def spy(tables, root):
+        read.extend(f for table in tables.values() for f in table.inputFiles())
+        store(tables, root)
+
+    monkeypatch.setattr(warehouse, "store_tables", spy)
+    jobs.load_warehouse(spark, sf_small)
+    assert read and not [f for f in read if "_raw" in f]
