@@ -168,6 +168,22 @@ def test_reason_categories_agree_with_brute_force(spark):
     assert got["authorization"][0] == 3 and "coding" not in got
 
 
+def test_network_rounds_run_over_providers_alone(spark, monkeypatch):
+    from claimwise.plans import networks
+
+    nodes, components = set(), networks.connected_components
+
+    def spy(edges, *ends):
+        nodes.update(v for row in edges.collect() for v in row)
+        return components(edges, *ends)
+
+    monkeypatch.setattr(networks, "connected_components", spy)
+    visits = [(f"E{i}", f"PT-{i % 9}", f"PRV-{i % 4}", "2025-01-01", None, None) for i in range(36)]
+    found = networks.patient_provider_networks(spark.createDataFrame(visits, ENCOUNTERS_RAW)).collect()
+    assert {tuple(r)[1:] for r in found} == {("PRV-0", 4, 9)}
+    assert nodes == {f"PRV-{i}" for i in range(4)}
+
+
 def test_provider_networks_on_odd_rows(spark):
     from claimwise.plans.networks import patient_provider_networks
 
