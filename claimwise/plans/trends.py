@@ -424,7 +424,8 @@ def billed_amount_anomalies(model: Model, z: float = ANOMALY_Z, prior: float = P
 
     Medians are merged quantile sketches, so a group with a third of all claims is never sorted
     in one task; the tables of groups are joined back to the claim lines. Each step needs the lines
-    twice, so they are stored after every one.
+    twice, so they are stored after every one. The tables with one row per procedure are stored too:
+    Spark then knows how small they are and joins them without moving the lines.
     """
     amount = F.when(F.col("billed_amount") > 0, F.ln(F.col("billed_amount").cast("double")))
     lines = stored(model["claim_lines"].where(F.col("cpt_code").isNotNull()).select(
@@ -435,7 +436,8 @@ def billed_amount_anomalies(model: Model, z: float = ANOMALY_Z, prior: float = P
         return rows.groupBy(*keys).agg(F.percentile_approx(value, 0.5, QUANTILE_ACCURACY).alias(name),
                                        F.count(value).alias(f"{name}_n"))
 
-    judged = lines.join(median(lines, ["cpt_code"], "_amount", "_usual"), "cpt_code")
+    usual = stored(median(lines, ["cpt_code"], "_amount", "_usual"), "usual-amounts")
+    judged = lines.join(usual, "cpt_code")
     judged = judged.withColumn("_expected", F.col("_usual"))
     for key in ("payer", "_provider"):
         rest = judged.withColumn("_rest", F.col("_amount") - F.col("_expected"))
@@ -444,7 +446,8 @@ def billed_amount_anomalies(model: Model, z: float = ANOMALY_Z, prior: float = P
         judged = stored(judged.join(shift, ["cpt_code", key]).withColumn(
             "_expected", F.col("_expected") + moved).drop("_shift", "_shift_n"), "judged-lines")
     judged = judged.withColumn("_far", F.abs(F.col("_amount") - F.col("_expected")))
-    spread = judged.groupBy("cpt_code").agg(F.percentile_approx("_far", 0.8, QUANTILE_ACCURACY).alias("_spread"))
+    spread = stored(judged.groupBy("cpt_code").agg(
+        F.percentile_approx("_far", 0.8, QUANTILE_ACCURACY).alias("_spread")), "usual-distances")
     usual_distance = F.greatest(F.col("_spread") / 1.2816, F.lit(math.log1p(LEAST_SPREAD)))
     return (
         judged.join(spread, "cpt_code")

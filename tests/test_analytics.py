@@ -51,8 +51,10 @@ def test_amount_anomalies_are_found_in_groups_of_any_size(spark):
         "encounters_raw": spark.createDataFrame(encounters, ENCOUNTERS_RAW),
         "providers_raw": spark.createDataFrame([("PRV-1", "A", "Cardiology")], PROVIDERS_RAW),
     }
-    flagged = trends.billed_amount_anomalies(build_model(raw)).collect()
-    assert sorted(float(r["billed_amount"]) for r in flagged) == [-80, 800, 1000, 1500]
+    found = trends.billed_amount_anomalies(build_model(raw))
+    assert sorted(float(r["billed_amount"]) for r in found.collect()) == [-80, 800, 1000, 1500]
+    tables = " ".join(found.inputFiles())
+    assert "usual-distances" in tables  # one row per procedure, joined without moving the claim lines
 
 
 def test_stored_reports_and_forecast(spark, sf_small):
