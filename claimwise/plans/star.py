@@ -88,10 +88,10 @@ def fact_lines(clean: DataFrame, encounters_raw: DataFrame, payers: DataFrame) -
     """Claim lines with their payer surrogate key.
 
     The payer lookup always matches, since the payer keys come from the same clean
-    claims; the dimension is one row per payer, so adaptive execution broadcasts it
-    once its real size is known.
+    claims. The dimension is one row per payer, so a stored one is broadcast; the lookup
+    comes first, so that the join to the visits moves keys instead of payer names.
     """
-    return claim_lines(clean, encounters_raw).join(payers, "payer", "inner")
+    return claim_lines(clean.join(payers, "payer", "inner"), encounters_raw)
 
 
 def fact_claims(clean: DataFrame, encounters_raw: DataFrame, payers: DataFrame) -> DataFrame:
@@ -102,17 +102,22 @@ def fact_claims(clean: DataFrame, encounters_raw: DataFrame, payers: DataFrame)
 STAR_TABLES = ("fact_claims", "dim_provider", "dim_payer", "dim_diagnosis", "dim_date")
 
 
-def build_model(raw: dict[str, DataFrame], clean: DataFrame | None = None) -> dict[str, DataFrame]:
+def build_model(raw: dict[str, DataFrame], clean: DataFrame | None = None,
+                payers: DataFrame | None = None) -> dict[str, DataFrame]:
     """The five star tables plus clean_claims, claim_lines and fact_lines, lazily.
 
     claim_lines are the fact's rows keyed by payer text instead of payer_key; reports
     start from them, so they need neither the payer dimension nor its join.
-    fact_lines is the fact before its final projection. `clean` may hold the clean claims
-    as a stored table, so that a job which builds several tables cleans them once.
+    fact_lines is the fact before its final projection. `clean` and `payers` may hold the clean
+    claims and the payer dimension as stored tables, so that a job which builds several tables
+    cleans the claims once and looks payer keys up without a shuffle.
     """
     clean = clean_claims(raw["claims_raw"]) if clean is None else clean
-    payers = dim_payer(clean)
-    lines = claim_lines(clean, raw["encounters_raw"]).join(payers, "payer", "inner")
+    if payers is None:
+        payers = dim_payer(clean)
+        lines = claim_lines(clean, raw["encounters_raw"]).join(payers, "payer", "inner")
+    else:
+        lines = fact_lines(clean, raw["encounters_raw"], payers)
     return {
         "clean_claims": clean,
         "claim_lines": claim_lines(clean, raw["encounters_raw"]),

@@ -16,6 +16,10 @@ from claimwise.sources.csv import read_csv_extract, write_csv
 from claimwise.sources.tables import check_schema, read_parquet_table
 
 
+# Takes about a fifth less space than Spark's default, for little time.
+COMPRESSION = "zstd"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
@@ -23,7 +27,7 @@ def table_path(root: str, name: str) -> str:
 def store_table(df: DataFrame, root: str, name: str) -> None:
     """Replace the stored table `name` with `df`, checked against its declared schema."""
     check_schema(df, STAR_SCHEMAS[name], name).write.mode("overwrite").parquet(
-        table_path(root, name)
+        table_path(root, name), compression=COMPRESSION
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from claimwise import jobs
 from claimwise.plans import pipeline, synth
-from claimwise.plans.star import build_model, build_star
+from claimwise.plans.star import build_model, build_star, fact_claims
 from claimwise.schemas import CLAIMS_RAW, CLAIMS_TEXT, ENCOUNTERS_RAW, PROVIDERS_RAW
 from claimwise.sources import warehouse
 from claimwise.sources.csv import read_csv_extract, write_csv
@@ -186,6 +186,16 @@ def test_incremental_merge_equals_full_refresh(spark, raw, tmp_path, cut):
     assert rows(warehouse.read_table(spark, root, "dim_payer")) == rows(star["dim_payer"])
 
 
+def test_visit_join_moves_payer_keys_instead_of_names(spark, raw, tmp_path):
+    model = build_model(raw)
+    warehouse.store_table(model["dim_payer"], str(tmp_path), "dim_payer")
+    payers = warehouse.read_table(spark, str(tmp_path), "dim_payer")
+    fact = fact_claims(model["clean_claims"], raw["encounters_raw"], payers)
+    assert rows(fact) == rows(model["fact_claims"])
+    joins = [line for line in fact._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert "encounter_id" in joins[0] and "payer" in joins[1]
+
+
 def test_stream_ingest_survives_restarts(spark, raw, tmp_path):
     incoming, root, ckpt = (str(tmp_path / n) for n in ("in", "wh", "ckpt"))
     claims = raw["claims_raw"]
