@@ -196,6 +196,18 @@ def test_visit_join_moves_payer_keys_instead_of_names(spark, raw, tmp_path):
     assert "encounter_id" in joins[0] and "payer" in joins[1]
 
 
+def test_exported_tables_are_built_from_claims_cleaned_once(spark, sf_small, monkeypatch):
+    read, export = [], warehouse.export_csv
+
+    def spy(tables, root):
+        read.extend(f for name in ("fact_claims", "dim_payer") for f in tables[name].inputFiles())
+        export(tables, root)
+
+    monkeypatch.setattr(warehouse, "export_csv", spy)
+    jobs.export_warehouse_csv(spark, sf_small)
+    assert read and not [f for f in read if "claims_raw" in f]
+
+
 def test_stream_ingest_survives_restarts(spark, raw, tmp_path):
     incoming, root, ckpt = (str(tmp_path / n) for n in ("in", "wh", "ckpt"))
     claims = raw["claims_raw"]
