@@ -184,6 +184,18 @@ def test_incremental_merge_equals_full_refresh(spark, raw, tmp_path, cut):
     star = build_star(raw)
     assert rows(warehouse.read_table(spark, root, "fact_claims")) == rows(star["fact_claims"])
     assert rows(warehouse.read_table(spark, root, "dim_payer")) == rows(star["dim_payer"])
+    assert not os.path.exists(f"{root}/_staging/new_facts")  # new fact rows are written once
+
+
+def test_merge_after_a_stop_between_its_appends(spark, raw, tmp_path):
+    root, claims = str(tmp_path / "wh"), raw["claims_raw"]
+    pipeline.full_refresh(spark, {**raw, "claims_raw": claims.where("ingest_seq < 25")}, root)
+    clean = f"{root}/{pipeline.CLEAN_CLAIMS}"
+    before = spark.createDataFrame(spark.read.parquet(clean).collect(), spark.read.parquet(clean).schema)
+    pipeline.merge_claims(spark, root, claims.where("ingest_seq >= 25"), raw["encounters_raw"])
+    before.write.mode("overwrite").parquet(clean)  # as if the merge had stopped after the fact
+    pipeline.merge_claims(spark, root, claims.where("ingest_seq >= 25"), raw["encounters_raw"])
+    assert rows(warehouse.read_table(spark, root, "fact_claims")) == rows(build_star(raw)["fact_claims"])
 
 
 def test_visit_join_moves_payer_keys_instead_of_names(spark, raw, tmp_path):
