@@ -115,6 +115,7 @@ def test_later_encounters_bring_their_claims(spark, raw, tmp_path, cut):
     star = build_star({**raw, "encounters_raw": visits})
     for name in star:
         assert rows(warehouse.read_table(spark, root, name)) == rows(star[name])
+    assert not os.path.exists(f"{root}/_staging/new_fact_claims")  # new fact rows are written once
 
 
 def test_payer_keys_that_a_refresh_changes(spark, raw, tmp_path):
