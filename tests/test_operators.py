@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from claimwise.operators import (
-    connected_components, first_seen_keys, keep_first, null_safe_anti_join, null_safe_inner_join,
+    connected_components, first_seen_keys, keep_first, keep_positions, null_safe_anti_join, null_safe_inner_join,
     number_by, top_k_per_group,
 )
 from claimwise.operators import keys as keys_module
@@ -93,3 +93,13 @@ def test_connected_components_skip_null_ends(spark):
     df = spark.createDataFrame([("b", "a"), (None, "a"), ("c", None), ("d", "c")], "src string, dst string")
     got = {r["node"]: r["component"] for r in connected_components(df).collect()}
     assert got == {"a": "a", "b": "a", "c": "c", "d": "c"}
+
+
+def test_keep_positions_moves_no_whole_rows(spark):
+    rows = [(p, f"v{p}") for p in [*range(-3, 3000), 1 << 40, None]]
+    df = spark.createDataFrame(rows, "seq long, v string").repartition(3)
+    kept = df.select("seq").where("seq % 50 != 7")
+    got = keep_positions(df, kept, "seq")
+    assert sorted(tuple(r) for r in got.collect()) == [r for r in rows if r[0] is not None and r[0] % 50 != 7]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
