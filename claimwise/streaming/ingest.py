@@ -25,11 +25,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
 from claimwise.functions import MONEY_TOTAL, null_if_missing
-from claimwise.operators import number_by
+from claimwise.operators import keep_positions, number_by
 from claimwise.plans.cleaning import apply_claim_rules
 from claimwise.plans.measures import fact_measures, rate, regroup
 from claimwise.plans.quality import value_rule_counts
-from claimwise.plans.star import FACT_COLUMNS, claim_lines, dim_date
+from claimwise.plans.star import dim_date, fact_claims
 from claimwise.schemas import CLAIMS_RAW, DIM_PAYER, FACT_CLAIMS
 
 BATCH = "batch"
@@ -86,12 +86,12 @@ def _claim_key() -> F.Column:
 def first_arrivals(claims_raw: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The first row of every claim id, without the ids that `earlier` rows have.
 
-    Ids are compared before whole rows are moved: only ids and positions are grouped and matched.
+    Only ids and positions are grouped and matched; whole rows stay where they are.
     """
     firsts = claims_raw.groupBy(_claim_key()).agg(F.min("ingest_seq").alias("ingest_seq"))
     if earlier is not None:
         firsts = firsts.join(earlier.select(_claim_key()), "id", "left_anti")
-    return claims_raw.join(firsts.select("ingest_seq"), "ingest_seq", "left_semi")
+    return keep_positions(claims_raw, firsts.select("ingest_seq"), "ingest_seq")
 
 
 def process_batch(claims_raw: DataFrame, batch_id: int, encounters_raw: DataFrame, root: str,
@@ -115,8 +115,7 @@ def process_batch(claims_raw: DataFrame, batch_id: int, encounters_raw: DataFram
     _write(number_by(firsts, "_first", "payer_key", start=top + 1), root, PAYERS, batch_id)
     payers = state(spark, root, PAYERS, batch_id + 1)
 
-    lines = claim_lines(clean, encounters_raw).join(payers, "payer")
-    _write(lines.select(*FACT_COLUMNS), root, FACT, batch_id)
+    _write(fact_claims(clean, encounters_raw, payers), root, FACT, batch_id)
     stored = spark.read.parquet(_path(root, FACT, batch_id))
     measures = fact_measures(stored, ["date_key", "payer_key"]).select(
         "date_key", "payer_key", "n", F.col("denied").cast("bigint").alias("denied"),

@@ -245,6 +245,12 @@ def test_stream_holds_no_claims_in_memory_between_batches(spark, raw, tmp_path):
     assert ingest.state(spark, ckpt, ingest.ARRIVALS).count() == 5
 
 
+def test_first_arrivals_move_no_whole_rows(raw):
+    fresh = ingest.first_arrivals(raw["claims_raw"], raw["claims_raw"].where("ingest_seq = 40"))
+    assert sorted(r["ingest_seq"] for r in fresh.collect()) == [10, 20, 50, 60]
+    assert "Exchange hashpartitioning" not in fresh._jdf.queryExecution().executedPlan().toString()
+
+
 def test_replayed_batch_is_not_stored_twice(spark, raw, tmp_path):
     root = str(tmp_path / "wh")
     ingest.init_state(spark, root)
