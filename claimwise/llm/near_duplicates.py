@@ -180,7 +180,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, pct: int) -> DataFr
             keep = pa.array(keep, pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], ["a", "b"])
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # stored first, so Spark knows how few they are and need not move every text to find them
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "nodes-in-pairs")
     texts = stored(docs.join(needed, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text")), "texts")
     both = pairs.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b").select("a", "b", "ta", "tb")
     return stored(both.mapInArrow(scan, "a long, b long"), "links")

@@ -56,6 +56,21 @@ def test_rows_with_one_id_or_none(spark):
     assert len(kept) == 3 and {rows[1], rows[2]} < set(kept) and {rows[4], rows[5]} & set(kept)
 
 
+def test_texts_are_looked_up_by_a_stored_list_of_nodes(spark, monkeypatch):
+    """Spark can't know how short a computed list is, and would move every text to join it."""
+    plans, store = {}, nd.stored
+
+    def spy(rows, name):
+        plans[name] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return store(rows, name)
+
+    monkeypatch.setattr(nd, "stored", spy)
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (3, "x y z")], "id long, text string")
+    pairs = spark.createDataFrame([(1, 2), (1, 3)], "a long, b long")
+    assert [tuple(r) for r in nd._confirmed(pairs, docs.withColumn("text", docs["text"].cast("binary")), 4, 80).collect()] == [(1, 2)]
+    assert "explode" not in plans["texts"]
+
+
 def test_odd_rows_and_empty_table(spark, odd_docs):
     got = nd.link_near_duplicates(odd_docs).collect()
     assert len(got) == odd_docs.count()
