@@ -37,6 +37,9 @@ WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# A compressed file can't be split between tasks, so it holds no more records than this.
+COMPRESSED_FILE_RECORDS = 1_000_000
+
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all files, each with its file, its block and a number that grows within the block."""
@@ -100,18 +103,22 @@ def read_csv_extract(spark: SparkSession, path: str, schema: StructType,
     return parsed.select(*([F.col("line").alias(order_col)] if order_col else []), *values)
 
 
-def write_csv(df: DataFrame, path: str, line_sep: str = "\n") -> None:
+def write_csv(df: DataFrame, path: str, line_sep: str = "\n", compression: str = "none") -> None:
     """Write a CSV folder with a header, replacing what is there.
 
     A field is quoted only when it holds a comma, quote or line break, and quotes are
     doubled; null and the empty string are both an empty field; values are not
-    trimmed; dates are yyyy-MM-dd and money keeps its two decimals.
+    trimmed; dates are yyyy-MM-dd and money keeps its two decimals. With `compression` (such as
+    gzip) the files hold the same text in less space; `read_csv_extract` reads both.
     """
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).option("lineSep", line_sep).csv(path)
+    writer = df.write.mode("overwrite").options(**WRITE_OPTIONS).option("lineSep", line_sep)
+    if compression != "none":
+        writer = writer.option("maxRecordsPerFile", COMPRESSED_FILE_RECORDS)
+    writer.csv(path, compression=compression)
 
 
 def write_ordered_csv(df: DataFrame, path: str, order_col: str, line_sep: str = "\r\n",
-                      drop_order: bool = True) -> None:
+                      drop_order: bool = True, compression: str = "none") -> None:
     """Write rows as CSV files whose path order and line order follow `order_col`.
 
     The global sort range-partitions the rows, so part file i holds the i-th range of
@@ -120,4 +127,4 @@ def write_ordered_csv(df: DataFrame, path: str, order_col: str, line_sep: str =
     ordered = df.orderBy(order_col)
     if drop_order:
         ordered = ordered.drop(order_col)
-    write_csv(ordered, path, line_sep)
+    write_csv(ordered, path, line_sep, compression)

@@ -67,14 +67,15 @@ def query_warehouse(spark: SparkSession, root: str, sql: str) -> DataFrame:
     return spark.sql(sql)
 
 
-def export_csv(tables: dict[str, DataFrame], root: str) -> None:
+def export_csv(tables: dict[str, DataFrame], root: str, compression: str = "none") -> None:
     """Write each table as a CSV folder `<root>/<name>`, replacing the previous export.
 
     Header, comma separated, LF line ends, minimal quoting with doubled quotes, null
-    and empty text as an empty field, money with two decimals, dates yyyy-MM-dd.
+    and empty text as an empty field, money with two decimals, dates yyyy-MM-dd. The files are
+    plain text unless a `compression` is given.
     """
     for name, df in tables.items():
-        write_csv(df, table_path(root, name), "\n")
+        write_csv(df, table_path(root, name), "\n", compression)
 
 
 def read_exports(spark: SparkSession, root: str) -> dict[str, DataFrame]:

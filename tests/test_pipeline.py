@@ -3,7 +3,9 @@ the generator, on small tables built here."""
 
 from __future__ import annotations
 
+import csv
 import glob
+import gzip
 import os
 from collections import Counter
 
@@ -107,6 +109,25 @@ def test_refresh_from_csv_equals_refresh_from_tables(spark, raw, tmp_path):
     assert rows(audit) == rows(pipeline.audit_table(raw, build_model(raw)))
 
 
+def test_compressed_delivery_and_export_hold_the_same_rows(spark, raw, tmp_path, monkeypatch):
+    monkeypatch.setattr("claimwise.sources.csv.COMPRESSED_FILE_RECORDS", 2)
+    pipeline.write_extracts(raw, str(tmp_path / "csv"), "gzip")
+    pipeline.refresh_from_csv(spark, str(tmp_path / "csv"), str(tmp_path / "wh"), str(tmp_path / "out"), "gzip")
+    star = build_star(raw)
+    for name in ("fact_claims", "dim_payer"):
+        assert rows(warehouse.read_table(spark, str(tmp_path / "wh"), name)) == rows(star[name])
+
+    def records(folder):
+        files = [gzip.open(f, "rt", newline="") for f in sorted(glob.glob(f"{tmp_path}/{folder}/part-*.csv.gz"))]
+        return [list(csv.DictReader(f)) for f in files]
+
+    delivered, exported = records("csv/claims_raw"), records("out/fact_claims")
+    assert max(map(len, delivered)) <= 2  # a compressed file is read by one task
+    assert [r["claim_id"] for f in delivered for r in f] == [r[1] for r in CLAIMS]
+    assert Counter((r["claim_id"], r["billed_amount"]) for f in exported for r in f) == Counter(
+        (r["claim_id"], str(r["billed_amount"])) for r in star["fact_claims"].collect())
+
+
 @pytest.mark.parametrize("cut", ["2000-01-01", "2024-01-20", "2024-02-01", "2030-01-01"])
 def test_later_encounters_bring_their_claims(spark, raw, tmp_path, cut):
     root, visits = str(tmp_path / "wh"), raw["encounters_raw"].unionByName(raw["encounters_raw"].limit(1))
